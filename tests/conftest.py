@@ -1,96 +1,19 @@
-"""Shared fixtures: one local Spark session, the test tables and a comparer.
-
-The folder holding the sf0.001, sf0.01, sf0.1 and odd table sets comes from
-the TEST_DATA_DIR environment variable.
-"""
+"""Shared fixtures: one local Spark session for the whole run."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import os
 import tempfile
 
-import duckdb
 import pytest
 
 from seatwise.session import build_session
-from seatwise.sources.schemas import RAW_TABLES
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
+from support import assert_same, data_dir, data_root, duck, normalise, sql_rows
 
 
 @pytest.fixture(scope="session")
 def spark():
-    extra = {}
-    session = build_session("local[4]", "seatwise-tests", shuffle_partitions=8, extra=extra)
-    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None) \
-            and not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="seatwise-test-"))
+    session = build_session("local[4]", "seatwise-tests", shuffle_partitions=8)
+    sc = session.sparkContext
+    if not sc.getConf().get("spark.checkpoint.dir", None) and not sc.getCheckpointDir():
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="seatwise-test-"))
     yield session
-
-
-def _norm(v):
-    if isinstance(v, decimal.Decimal):
-        return ("n", float(v))
-    if isinstance(v, float):
-        return ("n", round(v, 6))
-    if isinstance(v, bool):
-        return ("b", v)
-    if isinstance(v, int):
-        return ("n", float(v))
-    if isinstance(v, dt.datetime):
-        return ("t", v.replace(tzinfo=None).isoformat())
-    if isinstance(v, dt.date):
-        return ("d", v.isoformat())
-    if isinstance(v, dict):
-        return ("s", tuple(_norm(x) for x in v.values()))
-    if hasattr(v, "asDict"):
-        return ("s", tuple(_norm(x) for x in v))
-    if isinstance(v, (list, tuple)):
-        return ("a", tuple(_norm(x) for x in v))
-    if v is None:
-        return ("z", None)
-    return ("v", v)
-
-
-def normalise(rows) -> list:
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
-
-
-def duck(path: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for name in RAW_TABLES:
-        f = os.path.join(path, f"{name}.parquet")
-        if os.path.exists(f):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{f}')")
-    return con
-
-
-def sql_rows(path: str, sql: str, columns: list[str]) -> list:
-    con = duck(path)
-    rel = con.sql(sql)
-    got = rel.columns
-    assert got == columns, f"SQL columns {got} != {columns}"
-    return rel.fetchall()
-
-
-def assert_same(df, path: str, sql: str, allow_empty: bool = False):
-    """The Spark rows equal the SQL rows as multisets, column for column."""
-    rows = df.collect()
-    expected = sql_rows(path, sql, df.columns)
-    a, b = normalise(rows), normalise(expected)
-    if not allow_empty:
-        assert b, "reference SQL returned no rows"
-    if a != b:
-        extra = [r for r in a if r not in b][:5]
-        missing = [r for r in b if r not in a][:5]
-        raise AssertionError(
-            f"{len(a)} Spark rows vs {len(b)} SQL rows\n"
-            f"only in Spark: {extra}\nonly in SQL: {missing}")

@@ -3,7 +3,7 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import assert_same, data_dir
+from support import assert_same, data_dir
 from seatwise import Tables
 from seatwise.operators import (cards, cards_sql, packages, packages_sql, staff,
                                 staff_sql)

@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import assert_same, data_dir
+from support import assert_same, data_dir
 from seatwise import Tables
 from seatwise.operators import ledger, ledger_sql
 

@@ -7,7 +7,7 @@ import tempfile
 import pytest
 
 from seatwise.session import build_session
-from support import assert_same, data_dir, data_root, duck, normalise, sql_rows
+from support import assert_same, data_dir, data_root, duck, normalise, sql_rows, write_planted
 
 
 @pytest.fixture(scope="session")
@@ -17,3 +17,9 @@ def spark():
     if not sc.getConf().get("spark.checkpoint.dir", None) and not sc.getCheckpointDir():
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="seatwise-test-"))
     yield session
+
+
+@pytest.fixture(scope="session")
+def planted_dir():
+    """sf0.001 tables plus hand-made rows that break each business rule."""
+    return write_planted(data_dir("sf0.001"), tempfile.mkdtemp(prefix="seatwise-planted-"))

@@ -81,3 +81,66 @@ def assert_same(df, path: str, sql: str, allow_empty: bool = False):
         raise AssertionError(
             f"{len(a)} Spark rows vs {len(b)} SQL rows\n"
             f"only in Spark: {extra}\nonly in SQL: {missing}")
+
+
+def write_planted(base: str, out: str) -> str:
+    """Copy the tables in ``base`` to ``out`` with rows that break the rules.
+
+    The added rows are made up for the tests: staff with bad pay or
+    categories, areas with unknown or departed managers, sessions that
+    clash in a room and within an offering, off-calendar sessions and an
+    overbooked small room.
+    """
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    d = dt.date
+    extra = {
+        "employees": [
+            dict(eid=9001, name="Hourly Manager", email=None, phone=None, address="x",
+                 join_date=d(2018, 1, 1), depart_date=None, category="manager",
+                 salary_type="hourly", salary=decimal.Decimal("20.00"), course_areas=[]),
+            dict(eid=9002, name="Odd Pay", email=None, phone=None, address="x",
+                 join_date=d(2018, 1, 1), depart_date=None, category="intern",
+                 salary_type="weekly", salary=decimal.Decimal("20.00"), course_areas=None),
+            dict(eid=9003, name="No Areas", email=None, phone=None, address="x",
+                 join_date=d(2018, 1, 1), depart_date=None, category="instructor",
+                 salary_type="monthly", salary=decimal.Decimal("3000.00"), course_areas=[]),
+            dict(eid=9004, name="Null Areas", email=None, phone=None, address="x",
+                 join_date=d(2018, 1, 1), depart_date=None, category="instructor",
+                 salary_type="hourly", salary=decimal.Decimal("30.00"), course_areas=[None]),
+            dict(eid=9005, name="Gone Manager", email=None, phone=None, address="x",
+                 join_date=d(2018, 1, 1), depart_date=d(2021, 1, 1), category="manager",
+                 salary_type="monthly", salary=decimal.Decimal("5000.00"), course_areas=[]),
+        ],
+        "course_areas": [dict(name="Planted Orphan Area", eid=99999),
+                         dict(name="Planted Left Area", eid=9005)],
+        "rooms": [dict(rid=9100, location="Tiny room", seating_capacity=1)],
+        "sessions": [
+            # a clash in room 9100 and inside one offering, on a Tuesday
+            dict(course_id=1, launch_date=d(2019, 1, 1), sid=101, date=d(2021, 3, 2),
+                 start_time=decimal.Decimal("10.00"), end_time=decimal.Decimal("12.00"), eid=9003, rid=9100),
+            dict(course_id=1, launch_date=d(2019, 1, 1), sid=102, date=d(2021, 3, 2),
+                 start_time=decimal.Decimal("11.00"), end_time=decimal.Decimal("12.00"), eid=9003, rid=9100),
+            # touching the first one: no clash
+            dict(course_id=1, launch_date=d(2019, 1, 1), sid=103, date=d(2021, 3, 2),
+                 start_time=decimal.Decimal("9.00"), end_time=decimal.Decimal("10.00"), eid=9004, rid=9100),
+            # a Saturday, outside the blocks, in an unknown room
+            dict(course_id=1, launch_date=d(2019, 1, 1), sid=104, date=d(2021, 3, 6),
+                 start_time=decimal.Decimal("12.00"), end_time=decimal.Decimal("13.50"), eid=9001, rid=9999),
+        ],
+    }
+    os.makedirs(out, exist_ok=True)
+    for name in RAW_TABLES:
+        table = pq.read_table(os.path.join(base, f"{name}.parquet"))
+        if name in extra:
+            table = pa.concat_tables([table, pa.Table.from_pylist(extra[name], schema=table.schema)])
+        if name == "registrations":
+            # three card bookings of the one-seat room: overbooked
+            cards = pq.read_table(os.path.join(base, "credit_cards.parquet")).to_pylist()[:3]
+            rows = [dict(card_number=c["number"], course_id=1, launch_date=d(2019, 1, 1), sid=101,
+                         date=d(2021, 2, 1), payment_method=0, package_id=None, buy_date=None,
+                         recorded_at=dt.datetime(2021, 2, 1, 10, k)) for k, c in enumerate(cards)]
+            table = pa.concat_tables([table, pa.Table.from_pylist(rows, schema=table.schema)])
+        pq.write_table(table, os.path.join(out, f"{name}.parquet"))
+    return out

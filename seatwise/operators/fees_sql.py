@@ -3,6 +3,9 @@
 Money is rounded with integer cents so that no floating point is involved.
 """
 
+import datetime as dt
+
+from seatwise.functions.calendar import add_months
 from seatwise.operators.ledger_sql import LEDGER_CTES
 
 FEE_CTES = f"""{LEDGER_CTES},
@@ -57,10 +60,15 @@ SELECT e.eid, e.name AS m_name,
 FROM employees e WHERE e.category = 'manager'
 """
 
-VIEW_SUMMARY_REPORT = f"""
+
+def summary_sql(as_of: dt.date, n: int) -> str:
+    """The monthly summary for the n months up to the month of ``as_of``."""
+    first = add_months(as_of.replace(day=1), 1 - n)
+    after = add_months(as_of.replace(day=1), 1)
+    return f"""
 WITH {LEDGER_CTES},
 months AS (SELECT CAST(m AS DATE) AS ms
-           FROM range(DATE '2020-07-01', DATE '2021-07-01', INTERVAL 1 MONTH) t(m)),
+           FROM range(DATE '{first}', DATE '{after}', INTERVAL 1 MONTH) t(m)),
 pay AS (
   SELECT m.ms, e.salary_type, e.salary, day(last_day(m.ms)) AS dim,
          CAST(least(coalesce(e.depart_date, last_day(m.ms)), last_day(m.ms))
@@ -85,9 +93,9 @@ f AS (SELECT CAST(date_trunc('month', l.date) AS DATE) AS ms,
       LEFT JOIN (SELECT DISTINCT ON (course_id, launch_date) course_id, launch_date, fees
                  FROM offerings) o
         ON l.kind = 'register' AND o.course_id = l.course_id AND o.launch_date = l.launch_date
-      WHERE l.date BETWEEN DATE '2020-07-01' AND DATE '2021-06-15' GROUP BY 1),
+      WHERE l.date BETWEEN DATE '{first}' AND DATE '{as_of}' GROUP BY 1),
 b AS (SELECT CAST(date_trunc('month', date) AS DATE) AS ms, count(*) AS sold FROM buys
-      WHERE date BETWEEN DATE '2020-07-01' AND DATE '2021-06-15' GROUP BY 1)
+      WHERE date BETWEEN DATE '{first}' AND DATE '{as_of}' GROUP BY 1)
 SELECT CAST(month(m.ms) AS INTEGER) AS month, CAST(year(m.ms) AS INTEGER) AS year,
        CAST(coalesce(sal.s, 0) AS DECIMAL(20,2)) AS total_salaries,
        CAST(coalesce(b.sold, 0) AS BIGINT) AS total_sold_packages,
@@ -97,3 +105,6 @@ SELECT CAST(month(m.ms) AS INTEGER) AS month, CAST(year(m.ms) AS INTEGER) AS yea
 FROM months m
 LEFT JOIN sal ON sal.ms = m.ms LEFT JOIN f ON f.ms = m.ms LEFT JOIN b ON b.ms = m.ms
 """
+
+
+VIEW_SUMMARY_REPORT = summary_sql(dt.date(2021, 6, 15), 12)

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatwise.operators import (audits, availability, cards, fees, ledger, offerings,
                                 packages, staff)
-from seatwise.plans import jobs
+from seatwise.plans import jobs, nightly, quality
 from seatwise.session import work_dir
+from seatwise.sources import ingest
 from seatwise.sources.tables import Tables
 
 
@@ -234,3 +235,20 @@ def audit_overbooking(spark: SparkSession, path: str) -> DataFrame:
 
 def audit_keys(spark: SparkSession, path: str) -> DataFrame:
     return audits.audit_keys(_t(spark, path))
+
+
+# Batch plans
+def ingest_raw_tables(spark: SparkSession, path: str) -> DataFrame:
+    return ingest.ingest_raw_tables(spark, path, work_dir(spark, "ingest"))
+
+
+def data_quality_report(spark: SparkSession, path: str) -> DataFrame:
+    return quality.data_quality_report(_t(spark, path), work_dir(spark, "quality"))
+
+
+def nightly_refresh(spark: SparkSession, path: str) -> DataFrame:
+    return nightly.nightly_refresh(spark, path, work_dir(spark, "nightly"))
+
+
+def monthly_close(spark: SparkSession, path: str) -> DataFrame:
+    return nightly.monthly_close(spark, path, work_dir(spark, "monthly_close"))

@@ -54,3 +54,15 @@ def pay_salary(t: Tables, slips: str, as_of=DEFAULT_PAY_DATE) -> DataFrame:
 
 def read_pay_slips(t: Tables, slips: str) -> DataFrame:
     return t.spark.read.parquet(slips).withColumn("pay_month", F.to_date("pay_month"))
+
+
+def apply_change(change, out: str) -> DataFrame:
+    """Write the new table versions of a change job and its outcomes.
+
+    Tables go to ``<out>/<table>.parquet`` (readable as a table set by
+    ``Tables.at(spark, out)``), outcomes to ``<out>/outcomes``; the written
+    outcomes are returned.
+    """
+    for name, df in change.tables.items():
+        write_table(df, f"{out}/{name}.parquet")
+    return write_and_read(change.outcomes, f"{out}/outcomes")

@@ -29,9 +29,18 @@ def ledger_events(t: Tables) -> DataFrame:
     ``recorded_at`` orders same-day events and ``package_credit`` (raw, may
     be null) tells card cancellations from package cancellations.
     """
-    owners = (t.credit_cards.where(F.col("cust_id").isNotNull())
+    return ledger_rows(t.distinct("registrations"), t.distinct("cancels"), t.credit_cards)
+
+
+def ledger_rows(registrations: DataFrame, cancels: DataFrame, credit_cards: DataFrame) -> DataFrame:
+    """Map bookings and cancellations to signed ledger rows.
+
+    Works on batch and streaming DataFrames alike; callers remove exact
+    repeats first. Bookings keep only known cards with an owner.
+    """
+    owners = (credit_cards.where(F.col("cust_id").isNotNull())
               .select(F.col("number").alias("card_number"), "cust_id"))
-    bookings = (t.distinct("registrations")
+    bookings = (registrations
                 .where(F.col("payment_method").isin(PAY_BY_CARD, PAY_BY_PACKAGE))
                 .join(owners, "card_number")
                 .select(
@@ -46,17 +55,16 @@ def ledger_events(t: Tables) -> DataFrame:
                     F.lit(None).cast("decimal(10,2)").alias("refund_amt"),
                     F.lit(None).cast("int").alias("package_credit"),
                     "recorded_at"))
-    cancels = (t.distinct("cancels")
-               .select(
-                   "cust_id", F.lit(None).cast("string").alias("card_number"),
-                   *SESSION_KEY, "date", F.lit("cancel").alias("kind"),
-                   F.lit(-1).alias("delta"),
-                   F.lit(None).cast("bigint").alias("package_id"),
-                   F.lit(None).cast("date").alias("buy_date"),
-                   F.coalesce(F.col("refund_amt"), F.lit(0).cast("decimal(10,2)"))
-                    .cast("decimal(10,2)").alias("refund_amt"),
-                   "package_credit", "recorded_at"))
-    return bookings.unionByName(cancels)
+    cancelled = cancels.select(
+        "cust_id", F.lit(None).cast("string").alias("card_number"),
+        *SESSION_KEY, "date", F.lit("cancel").alias("kind"),
+        F.lit(-1).alias("delta"),
+        F.lit(None).cast("bigint").alias("package_id"),
+        F.lit(None).cast("date").alias("buy_date"),
+        F.coalesce(F.col("refund_amt"), F.lit(0).cast("decimal(10,2)"))
+         .cast("decimal(10,2)").alias("refund_amt"),
+        "package_credit", "recorded_at")
+    return bookings.unionByName(cancelled)
 
 
 def booking_ledger(t: Tables) -> DataFrame:

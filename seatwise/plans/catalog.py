@@ -16,6 +16,7 @@ from seatwise.plans import jobs, nightly, quality
 from seatwise.session import work_dir
 from seatwise.sources import ingest
 from seatwise.sources.tables import Tables
+from seatwise.streaming import runs
 
 
 def _t(spark: SparkSession, path: str) -> Tables:
@@ -252,3 +253,16 @@ def nightly_refresh(spark: SparkSession, path: str) -> DataFrame:
 
 def monthly_close(spark: SparkSession, path: str) -> DataFrame:
     return nightly.monthly_close(spark, path, work_dir(spark, "monthly_close"))
+
+
+# Streams, drained over the folder's files
+def session_occupancy_stream(spark: SparkSession, path: str) -> DataFrame:
+    return runs.run_session_occupancy(spark, path, path, work_dir(spark, "occupancy_stream"))
+
+
+def monthly_fees_stream(spark: SparkSession, path: str) -> DataFrame:
+    return runs.run_monthly_fees(spark, path, path, work_dir(spark, "fees_stream"))
+
+
+def booking_validation_stream(spark: SparkSession, path: str) -> DataFrame:
+    return runs.run_booking_validation(spark, path, path, work_dir(spark, "validation_stream"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seatwise.functions import sql_functions
 from seatwise.operators import (audits, availability, cards, fees, ledger, offerings,
                                 packages, staff)
 from seatwise.plans import jobs, nightly, quality
@@ -266,3 +267,9 @@ def monthly_fees_stream(spark: SparkSession, path: str) -> DataFrame:
 
 def booking_validation_stream(spark: SparkSession, path: str) -> DataFrame:
     return runs.run_booking_validation(spark, path, path, work_dir(spark, "validation_stream"))
+
+
+def register_sql_functions(spark: SparkSession, path: str) -> DataFrame:
+    """Register the SQL functions and run the seats-left report written with them."""
+    sql_functions.register_sql_functions(spark, _t(spark, path))
+    return spark.sql(sql_functions.SEATS_LEFT_SQL)

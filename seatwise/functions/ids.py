@@ -30,7 +30,10 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], name: str = "row_n
     parted = (df.repartitionByRange(n, *[F.col(g) for g in group], *order_cols)
               .withColumn("_range", F.spark_partition_id()))
     counts = parted.groupBy(*group, "_range").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(
+    # one row per (group, range): at most ``n`` rows per group, and at most
+    # ``n`` rows in all when there is no group
+    keys = [F.col(g) for g in group] or [F.lit(0)]
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = counts.select(*group, "_range", F.sum("_n").over(earlier).alias("_offset"))
     within = F.row_number().over(Window.partitionBy("_range", *group).orderBy(*order_cols))

@@ -32,6 +32,7 @@ from seatwise.operators.ledger import (OFFERING_KEY, SESSION_KEY, booking_ledger
                                        live_bookings_detail, session_occupancy)
 from seatwise.operators.offerings import offering_rollup, refreshed_offerings
 from seatwise.operators.packages import package_status
+from seatwise.session import cut_lineage
 from seatwise.sources.sinks import append_rows, keyed_delete, keyed_update
 from seatwise.sources.tables import Tables
 
@@ -62,8 +63,10 @@ def admit_in_order(df: DataFrame, group: list[str], limit: Column | None = None,
 
     Among the rows still eligible (null ``reason``), number them by req_id
     inside ``group``; rows beyond ``limit`` (default 1) get reason
-    ``deferred`` and status ``deferred``.
+    ``deferred`` and status ``deferred``. The input is checkpointed first:
+    it is read twice here, and admissions are chained.
     """
+    df = cut_lineage(df)
     ok = df.where(F.col(eligible).isNull())
     ranked = number_rows(ok.select("req_id", *group), ["req_id"], "_turn", group=group)
     out = df.join(ranked.select("req_id", "_turn"), "req_id", "left")
@@ -659,10 +662,10 @@ def add_course_offering(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_OF,
                 ])))
         step = admit_in_order(step, ["rid", "date"])
         step = admit_in_order(step, ["eid", "date"])
-        step = step.checkpoint()
+        step = cut_lineage(step)
         assigned.append(step)
         placed = step.where(F.col("reason").isNull()).select(*t.sessions.columns)
-        timetable = append_rows(timetable, placed).checkpoint()
+        timetable = cut_lineage(append_rows(timetable, placed))
     if assigned:
         per_slot = assigned[0]
         for s in assigned[1:]:

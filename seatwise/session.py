@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that make the plans scale: adaptive execution re-plans joins and
 # partition counts at run time, splits skewed join partitions and turns small
@@ -66,3 +66,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/seatwise/{job}/{uuid.uuid4().hex}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` as a reliable checkpoint under the shared root.
+
+    Used where a step reads its input more than once and steps are chained,
+    so the plan would otherwise grow with every step; the checkpoint is
+    written to the shared folder and survives the loss of an executor.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

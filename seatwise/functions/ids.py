@@ -6,7 +6,8 @@ group to one task. Instead rows are range-partitioned by (group, order), so
 a hot group is spread over several ranges; each range is counted, the
 counts become offsets with a window over one row per (group, range), and
 rows are numbered inside their range. The only grouped step is over the
-small per-range counts.
+small per-range counts. The ranged rows are checkpointed, because the range
+bounds are sampled and must be the same for the counts and the numbering.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seatwise.session import cut_lineage
+
 
 def number_rows(df: DataFrame, order: Sequence[str | Column], name: str = "row_no",
                 group: Sequence[str] = (), ranges: int | None = None) -> DataFrame:
@@ -27,8 +30,12 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], name: str = "row_n
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     group = list(group)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    parted = (df.repartitionByRange(n, *[F.col(g) for g in group], *order_cols)
-              .withColumn("_range", F.spark_partition_id()))
+    # The range bounds come from a random sample, so two evaluations of the
+    # range shuffle may cut the rows differently. The ranged rows are
+    # therefore materialised once, and both the counts and the numbering
+    # below read the same ranges.
+    parted = cut_lineage(df.repartitionByRange(n, *[F.col(g) for g in group], *order_cols)
+                         .withColumn("_range", F.spark_partition_id()))
     counts = parted.groupBy(*group, "_range").agg(F.count(F.lit(1)).alias("_n"))
     # one row per (group, range): at most ``n`` rows per group, and at most
     # ``n`` rows in all when there is no group
@@ -37,8 +44,15 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], name: str = "row_n
         Window.unboundedPreceding, -1)
     offsets = counts.select(*group, "_range", F.sum("_n").over(earlier).alias("_offset"))
     within = F.row_number().over(Window.partitionBy("_range", *group).orderBy(*order_cols))
+    # null-safe match, so rows whose group has a null part are numbered too
+    offsets = offsets.select(*[F.col(g).alias(f"_o_{g}") for g in group],
+                             F.col("_range").alias("_o_range"), "_offset")
+    match = F.col("_range") == F.col("_o_range")
+    for g in group:
+        match = match & F.col(g).eqNullSafe(F.col(f"_o_{g}"))
     return (parted.withColumn("_within", within)
-            .join(offsets, [*group, "_range"])
+            .join(offsets, match)
+            .drop(*[f"_o_{g}" for g in group], "_o_range")
             .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_within")).cast("long"))
             .drop("_range", "_within", "_offset"))
 

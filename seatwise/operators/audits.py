@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.functions.calendar import as_date
+from seatwise.functions.ids import number_rows
 from seatwise.functions.intervals import overlap_pairs
 from seatwise.functions.policy import (BREAK_HOURS, DEFAULT_AS_OF, NOTICE_DAYS, PAY_BY_CARD,
                                        PAY_BY_PACKAGE, PART_TIME_MONTHLY_CAP)
@@ -182,9 +183,9 @@ def audit_redemptions(t: Tables, with_credit_rule: bool = True) -> DataFrame:
         ("after deadline", F.col("date") > F.col("registration_deadline")),
     ]
     if with_credit_rule:
-        order = Window.partitionBy(*PURCHASE_KEY).orderBy(
-            "date", "recorded_at", *SESSION_KEY)
-        r = r.withColumn("_nth", F.row_number().over(order))
+        # numbered with range partitioning: a purchase redeemed far more
+        # often than its credits allow is still spread over several tasks
+        r = number_rows(r, ["date", "recorded_at", *SESSION_KEY], "_nth", group=PURCHASE_KEY)
         checks.append(("no credit left", F.col("_nth") > F.col("num_free_registrations")))
     return _rules(r, checks, BOOKING_COLUMNS)
 

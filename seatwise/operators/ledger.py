@@ -27,8 +27,12 @@ def ledger_events(t: Tables) -> DataFrame:
     """The ledger with two extra columns used downstream.
 
     ``recorded_at`` orders same-day events and ``package_credit`` (raw, may
-    be null) tells card cancellations from package cancellations.
+    be null) tells card cancellations from package cancellations. A batch
+    that has written the events once hands them in through ``Tables``.
     """
+    given = t.derived("ledger_events")
+    if given is not None:
+        return given
     return ledger_rows(t.distinct("registrations"), t.distinct("cancels"), t.credit_cards)
 
 

@@ -20,6 +20,7 @@ from seatwise.functions.policy import DEFAULT_AS_OF, DEFAULT_PAY_DATE
 from seatwise.operators import fees, ledger, offerings, packages
 from seatwise.plans import jobs
 from seatwise.plans.quality import data_quality_report
+from seatwise.session import run_jobs
 from seatwise.sources.ingest import ingest_raw_tables, read_quarantine
 from seatwise.sources.schemas import RAW_TABLES
 from seatwise.sources.sinks import table_written, write_table
@@ -37,7 +38,12 @@ def nightly_refresh(spark: SparkSession, src: str, out: str, as_of=DEFAULT_AS_OF
     d = as_date(as_of)
     if not table_written(spark, f"{out}/ingest_summary"):
         ingest_raw_tables(spark, src, out)
-    t = Tables.at(spark, f"{out}/curated")
+    # curated tables hold no exact repeats, so the jobs need not drop them again
+    t = Tables.at(spark, f"{out}/curated", deduplicated=True)
+    # the signed ledger over the largest tables is written once and read by
+    # every derived table that needs it
+    events = _step(spark, f"{out}/derived/ledger_events", lambda: ledger.ledger_events(t))
+    t = t.with_derived("ledger_events", events)
     derived = {
         "booking_ledger": lambda: ledger.booking_ledger(t),
         "session_occupancy": lambda: ledger.session_occupancy(t),
@@ -50,24 +56,27 @@ def nightly_refresh(spark: SparkSession, src: str, out: str, as_of=DEFAULT_AS_OF
         "reconcile_package_balance": lambda: packages.balance_corrections(t),
         "offering_net_fees": lambda: fees.offering_net_fees(t),
     }
-    written = {}
-    for name, build in derived.items():
-        written[name] = _step(spark, f"{out}/derived/{name}", build)
+    written = run_jobs({name: (lambda name=name, build=build:
+                               _step(spark, f"{out}/derived/{name}", build))
+                        for name, build in derived.items()})
     # repaired stored values, merged by key into new versions of the tables
-    written["offerings_repaired"] = _step(
-        spark, f"{out}/repaired/offerings.parquet",
-        lambda: written["refresh_offering_rollup"].drop("changed"))
-    written["buys_repaired"] = _step(
-        spark, f"{out}/repaired/buys.parquet",
-        lambda: packages.reconciled_buys(t, written["reconcile_package_balance"]))
+    written.update(run_jobs({
+        "offerings_repaired": lambda: _step(
+            spark, f"{out}/repaired/offerings.parquet",
+            lambda: written["refresh_offering_rollup"].drop("changed")),
+        "buys_repaired": lambda: _step(
+            spark, f"{out}/repaired/buys.parquet",
+            lambda: packages.reconciled_buys(t, written["reconcile_package_balance"])),
+    }))
     if not table_written(spark, f"{out}/quality/quality_summary"):
         data_quality_report(t, f"{out}/quality", d)
     written["data_quality_report"] = spark.read.parquet(f"{out}/quality/quality_summary")
 
-    counts = [(f"curated.{n}", spark.read.parquet(f"{out}/curated/{n}.parquet").count())
-              for n in RAW_TABLES]
-    counts.append(("quarantine", read_quarantine(spark, out).count()))
-    counts += [(name, df.count()) for name, df in written.items()]
+    tally = {f"curated.{n}": spark.read.parquet(f"{out}/curated/{n}.parquet")
+             for n in RAW_TABLES}
+    tally["quarantine"] = read_quarantine(spark, out)
+    tally.update(written)
+    counts = list(run_jobs({name: df.count for name, df in tally.items()}).items())
     summary = spark.createDataFrame(counts, "table_name string, rows bigint")
     summary.coalesce(1).write.mode("overwrite").parquet(f"{out}/nightly_summary")
     return spark.read.parquet(f"{out}/nightly_summary")

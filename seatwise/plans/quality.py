@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from seatwise.functions.policy import DEFAULT_AS_OF
 from seatwise.operators import audits
+from seatwise.session import run_jobs
 from seatwise.sources.sinks import write_table
 from seatwise.sources.tables import Tables
 
@@ -67,15 +68,19 @@ def data_quality_report(t: Tables, out: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     is written to ``<out>/quality_summary``. The audited tables are only read.
     """
     spark = t.spark
-    counts = []
-    for name, run in audit_runners(as_of).items():
+
+    def audit(name: str, run: Callable[[Tables], DataFrame]) -> DataFrame:
         path = f"{out}/audits/{name}"
         write_table(run(t), path)
         detail = spark.read.parquet(path)
         rule = F.col("rule") if "rule" in detail.columns else F.lit(name)
-        counts.append(detail.groupBy(rule.alias("rule"))
-                      .agg(F.count(F.lit(1)).alias("violations"))
-                      .select(F.lit(name).alias("audit"), "rule", "violations"))
+        return (detail.groupBy(rule.alias("rule"))
+                .agg(F.count(F.lit(1)).alias("violations"))
+                .select(F.lit(name).alias("audit"), "rule", "violations"))
+
+    # the audits only read the tables, so they run side by side
+    counts = list(run_jobs({name: (lambda name=name, run=run: audit(name, run))
+                            for name, run in audit_runners(as_of).items()}).values())
     found = counts[0]
     for c in counts[1:]:
         found = found.unionByName(c)

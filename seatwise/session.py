@@ -10,9 +10,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+R = TypeVar("R")
+# Independent jobs submitted at once. Each job still spreads over every
+# executor; running a few together fills the cores a small or skewed stage
+# leaves idle. Kept low so concurrent shuffles do not crowd executor memory.
+MAX_CONCURRENT_JOBS = 4
+
 # Settings that make the plans scale: adaptive execution re-plans joins and
 # partition counts at run time, splits skewed join partitions and turns small
 # build sides into broadcasts only after their real size is known.
@@ -77,3 +86,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def run_jobs(tasks: dict[str, Callable[[], R]],
+             workers: int = MAX_CONCURRENT_JOBS) -> dict[str, R]:
+    """Run independent Spark actions from a few driver threads.
+
+    Returns each task's result by name, in the order given; the first
+    failure is raised once every submitted task has finished.
+    """
+    if len(tasks) <= 1 or workers <= 1:
+        return {name: task() for name, task in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+    return {name: future.result() for name, future in futures.items()}

@@ -15,14 +15,18 @@ from seatwise.sources.schemas import RAW_TABLES, schema_of
 
 class Tables:
     def __init__(self, spark: SparkSession, path: str | None = None,
-                 frames: dict[str, DataFrame] | None = None):
+                 frames: dict[str, DataFrame] | None = None, deduplicated: bool = False,
+                 derived: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.path = path.rstrip("/") if path else None
         self._frames = dict(frames or {})
+        # True for curated tables, whose exact repeats were dropped on ingest
+        self.deduplicated = deduplicated
+        self._derived = dict(derived or {})
 
     @classmethod
-    def at(cls, spark: SparkSession, path: str) -> "Tables":
-        return cls(spark, path=path)
+    def at(cls, spark: SparkSession, path: str, deduplicated: bool = False) -> "Tables":
+        return cls(spark, path=path, deduplicated=deduplicated)
 
     @classmethod
     def of(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "Tables":
@@ -42,13 +46,30 @@ class Tables:
 
     def distinct(self, name: str) -> DataFrame:
         """The table with exact repeated rows kept once."""
+        if self.deduplicated:
+            return self.raw(name)
         return self.raw(name).dropDuplicates()
 
     def with_table(self, name: str, df: DataFrame) -> "Tables":
-        """A copy that serves ``df`` as ``name`` and the other tables as before."""
+        """A copy that serves ``df`` as ``name`` and the other tables as before.
+
+        Derived tables given earlier are dropped: they were built from the
+        old version of the table.
+        """
         frames = {n: self.raw(n) for n in RAW_TABLES if n != name and self._has(n)}
         frames[name] = df
-        return Tables(self.spark, frames=frames)
+        return Tables(self.spark, frames=frames, deduplicated=self.deduplicated)
+
+    def with_derived(self, name: str, df: DataFrame) -> "Tables":
+        """A copy that serves an already built derived table (such as a
+        written ledger) instead of recomputing it from the tables."""
+        frames = {n: self.raw(n) for n in RAW_TABLES if self._has(n)}
+        return Tables(self.spark, frames=frames, deduplicated=self.deduplicated,
+                      derived={**self._derived, name: df})
+
+    def derived(self, name: str) -> DataFrame | None:
+        """The derived table given with ``with_derived``, if any."""
+        return self._derived.get(name)
 
     def _has(self, name: str) -> bool:
         return name in self._frames or self.path is not None

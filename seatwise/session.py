@@ -77,15 +77,19 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/seatwise/{job}/{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as a reliable checkpoint under the shared root.
+def cut_lineage(df: DataFrame, job: str = "steps") -> DataFrame:
+    """Materialise ``df`` as a table under the shared root and read it back.
 
     Used where a step reads its input more than once and steps are chained,
-    so the plan would otherwise grow with every step; the checkpoint is
-    written to the shared folder and survives the loss of an executor.
+    so the plan would otherwise grow with every step. The rows are computed
+    once and written as Parquet to the shared folder, so the result survives
+    the loss of an executor. (An eager ``checkpoint()`` would compute the
+    rows twice: once to count them and once to write them.)
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def run_jobs(tasks: dict[str, Callable[[], R]],

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.functions.calendar import as_date
-from seatwise.functions.ids import number_rows
 from seatwise.functions.intervals import overlap_pairs
 from seatwise.functions.policy import (BREAK_HOURS, DEFAULT_AS_OF, NOTICE_DAYS, PAY_BY_CARD,
                                        PAY_BY_PACKAGE, PART_TIME_MONTHLY_CAP)
@@ -183,9 +182,25 @@ def audit_redemptions(t: Tables, with_credit_rule: bool = True) -> DataFrame:
         ("after deadline", F.col("date") > F.col("registration_deadline")),
     ]
     if with_credit_rule:
-        # numbered with range partitioning: a purchase redeemed far more
-        # often than its credits allow is still spread over several tasks
-        r = number_rows(r, ["date", "recorded_at", *SESSION_KEY], "_nth", group=PURCHASE_KEY)
+        # Redemptions are numbered in day buckets, so a purchase redeemed far
+        # more often than its credits allow is still spread over many tasks:
+        # per (purchase, day) counts (partially aggregated before the
+        # shuffle), a running total over that purchase's days (one row per
+        # day), and a number inside one purchase's day.
+        day = [*PURCHASE_KEY, "date"]
+        per_day = r.groupBy(*day).agg(F.count(F.lit(1)).alias("_day_n"))
+        earlier_days = Window.partitionBy(*PURCHASE_KEY).orderBy("date").rowsBetween(
+            Window.unboundedPreceding, -1)
+        before = per_day.select(*[F.col(c).alias(f"_d_{c}") for c in day],
+                                F.coalesce(F.sum("_day_n").over(earlier_days), F.lit(0))
+                                .alias("_before"))
+        within = F.row_number().over(
+            Window.partitionBy(*day).orderBy("recorded_at", *SESSION_KEY))
+        same_day = [F.col(c).eqNullSafe(F.col(f"_d_{c}")) for c in day]
+        r = (r.withColumn("_within", within)
+             .join(before, same_day)
+             .drop(*[f"_d_{c}" for c in day])
+             .withColumn("_nth", F.col("_before") + F.col("_within")))
         checks.append(("no credit left", F.col("_nth") > F.col("num_free_registrations")))
     return _rules(r, checks, BOOKING_COLUMNS)
 

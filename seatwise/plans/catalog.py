@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatwise.functions import sql_functions
 from seatwise.operators import (audits, availability, cards, fees, ledger, offerings,
-                                packages, staff)
+                                outlook, packages, staff)
 from seatwise.plans import jobs, nightly, quality
 from seatwise.session import work_dir
 from seatwise.sources import ingest
@@ -273,3 +273,12 @@ def register_sql_functions(spark: SparkSession, path: str) -> DataFrame:
     """Register the SQL functions and run the seats-left report written with them."""
     sql_functions.register_sql_functions(spark, _t(spark, path))
     return spark.sql(sql_functions.SEATS_LEFT_SQL)
+
+
+# Offering outlook
+def offering_fill_rate(spark: SparkSession, path: str) -> DataFrame:
+    return outlook.offering_fill_rate(_t(spark, path))
+
+
+def refund_liability(spark: SparkSession, path: str) -> DataFrame:
+    return outlook.refund_liability(_t(spark, path))

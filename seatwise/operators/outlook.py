@@ -1,9 +1,9 @@
-"""Forward-looking offering reports: how full each offering is, and what
-cancelling every standing booking today would cost.
+"""Capacity and liability reports: how full each offering is, what
+cancelling every standing booking today would cost, and how much of each
+instructor's teaching time is used.
 
-Both are per-offering aggregates over the booking ledger, so they are one
-grouped sum each (partially aggregated before the shuffle) joined to the
-offerings on their key.
+Each is a grouped sum (partially aggregated before the shuffle) joined to
+its dimension on the key.
 """
 
 from __future__ import annotations
@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.functions.calendar import as_date
-from seatwise.functions.policy import DEFAULT_AS_OF, NOTICE_DAYS, REFUND_RATE
+from seatwise.functions.policy import (DEFAULT_AS_OF, NOTICE_DAYS, REFUND_RATE,
+                                       TEACHING_BLOCKS)
 from seatwise.operators.ledger import (OFFERING_KEY, SESSION_KEY, live_bookings_detail,
                                        offering_enrolment)
 from seatwise.operators.offerings import offering_rollup
+from seatwise.operators.staff import instructor_month_hours
 from seatwise.sources.tables import Tables
 
 
@@ -80,3 +82,30 @@ def refund_liability(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
                  count_if(card & early).alias("refundable_bookings"),
                  F.coalesce(F.sum(refund), F.lit(0)).cast("decimal(20,2)").alias("refund_liability"),
                  count_if(package & early).alias("returnable_credits")))
+
+
+# Teaching hours a day offers: the lengths of the teaching blocks summed.
+BLOCK_HOURS_PER_DAY = sum(end - start for start, end in TEACHING_BLOCKS)
+
+
+def instructor_utilisation(t: Tables) -> DataFrame:
+    """Per instructor and month taught, the share of teaching-block time used.
+
+    ``available_hours`` is the block hours of every weekday of the month on
+    which the instructor was employed (from the join date, through the
+    departure date when there is one); ``utilisation`` is taught hours over
+    available hours, null when none were available. One row per instructor
+    on the staff list and month with a session.
+    """
+    staff = (t.employees.where(F.col("category") == "instructor")
+             .select("eid", "name", "salary_type", "join_date", "depart_date"))
+    hours = instructor_month_hours(t).join(staff, "eid")
+    first = F.greatest(F.col("month"), F.col("join_date"))
+    last = F.least(F.last_day("month"), F.coalesce(F.col("depart_date"), F.last_day("month")))
+    # at most 31 days per row, built inside the row
+    weekdays = F.when(first <= last, F.size(F.filter(
+        F.sequence(first, last), lambda day: F.weekday(day) < 5))).otherwise(F.lit(0))
+    available = (weekdays * F.lit(BLOCK_HOURS_PER_DAY)).cast("int")
+    return hours.select(
+        "eid", "name", "salary_type", "month", "hours", available.alias("available_hours"),
+        F.when(available > 0, F.col("hours").cast("double") / available).alias("utilisation"))

@@ -2,6 +2,7 @@
 
 from seatwise.operators.ledger_sql import LEDGER_CTES
 from seatwise.operators.offerings_sql import OFFERING_ROLLUP
+from seatwise.operators.staff_sql import INSTRUCTOR_MONTH_HOURS
 
 OFFERING_FILL_RATE = f"""
 WITH {LEDGER_CTES},
@@ -46,3 +47,21 @@ SELECT course_id, launch_date,
             AS BIGINT) AS returnable_credits
 FROM f GROUP BY course_id, launch_date
 """
+
+# Seven teaching hours a day: 9-12 and 14-18.
+INSTRUCTOR_UTILISATION = f"""
+WITH h AS ({INSTRUCTOR_MONTH_HOURS}),
+x AS (
+  SELECT h.eid, e.name, e.salary_type, h.month, h.hours,
+         greatest(h.month, e.join_date) AS first_day,
+         least(last_day(h.month), coalesce(e.depart_date, last_day(h.month))) AS last_day_in
+  FROM h JOIN employees e ON e.eid = h.eid AND e.category = 'instructor'),
+y AS (
+  SELECT x.*,
+         CAST(7 * (SELECT count(*) FROM generate_series(x.first_day, x.last_day_in, INTERVAL 1 DAY) g(d)
+                   WHERE isodow(g.d) <= 5) AS INTEGER) AS available_hours
+  FROM x)
+SELECT eid, name, salary_type, month, hours, available_hours,
+       CASE WHEN available_hours > 0 THEN CAST(hours AS DOUBLE) / available_hours END AS utilisation
+FROM y
+"""

@@ -282,3 +282,7 @@ def offering_fill_rate(spark: SparkSession, path: str) -> DataFrame:
 
 def refund_liability(spark: SparkSession, path: str) -> DataFrame:
     return outlook.refund_liability(_t(spark, path))
+
+
+def instructor_utilisation(spark: SparkSession, path: str) -> DataFrame:
+    return outlook.instructor_utilisation(_t(spark, path))

@@ -27,6 +27,7 @@ CASES = [
     (fees.view_summary_report, fees_sql.VIEW_SUMMARY_REPORT),
     (outlook.offering_fill_rate, outlook_sql.OFFERING_FILL_RATE),
     (outlook.refund_liability, outlook_sql.REFUND_LIABILITY),
+    (outlook.instructor_utilisation, outlook_sql.INSTRUCTOR_UTILISATION),
 ]
 
 

@@ -1,6 +1,6 @@
 """Capacity and liability reports: how full each offering is, what
 cancelling every standing booking today would cost, and how much of each
-instructor's teaching time is used.
+instructor's and each room's teaching time is used.
 
 Each is a grouped sum (partially aggregated before the shuffle) joined to
 its dimension on the key.
@@ -17,7 +17,7 @@ from seatwise.functions.calendar import as_date
 from seatwise.functions.policy import (DEFAULT_AS_OF, NOTICE_DAYS, REFUND_RATE,
                                        TEACHING_BLOCKS)
 from seatwise.operators.ledger import (OFFERING_KEY, SESSION_KEY, live_bookings_detail,
-                                       offering_enrolment)
+                                       offering_enrolment, session_occupancy)
 from seatwise.operators.offerings import offering_rollup
 from seatwise.operators.staff import instructor_month_hours
 from seatwise.sources.tables import Tables
@@ -109,3 +109,33 @@ def instructor_utilisation(t: Tables) -> DataFrame:
     return hours.select(
         "eid", "name", "salary_type", "month", "hours", available.alias("available_hours"),
         F.when(available > 0, F.col("hours").cast("double") / available).alias("utilisation"))
+
+
+def room_utilisation(t: Tables) -> DataFrame:
+    """Per room and month with a session: hours booked against the teaching-block
+    hours of the month's weekdays, and seats filled against seats offered.
+
+    ``seats_offered`` is the room's capacity once per session and
+    ``seats_filled`` the sessions' net enrolment, which can exceed the seats
+    offered when a room is over-booked.
+    """
+    rooms = t.rooms.select("rid", "location", "seating_capacity")
+    month = F.col("month")
+    weekdays = F.size(F.filter(F.sequence(month, F.last_day(month)),
+                               lambda day: F.weekday(day) < 5))
+    available = (weekdays * F.lit(BLOCK_HOURS_PER_DAY)).cast("int")
+    used = (t.sessions.join(session_occupancy(t), SESSION_KEY, "left")
+            .join(rooms, "rid")
+            .groupBy("rid", "location", F.trunc("date", "month").alias("month"))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("sessions"),
+                 F.sum(F.col("end_time") - F.col("start_time")).cast("decimal(10,2)")
+                 .alias("session_hours"),
+                 F.sum("seating_capacity").cast("bigint").alias("seats_offered"),
+                 F.sum(F.coalesce(F.col("students"), F.lit(0))).cast("bigint").alias("seats_filled")))
+    return used.select(
+        "rid", "location", "month", "sessions", "session_hours",
+        available.alias("available_hours"),
+        (F.col("session_hours").cast("double") / available).alias("hour_utilisation"),
+        "seats_offered", "seats_filled",
+        F.when(F.col("seats_offered") > 0,
+               F.col("seats_filled") / F.col("seats_offered")).alias("seat_fill_rate"))

@@ -65,3 +65,29 @@ SELECT eid, name, salary_type, month, hours, available_hours,
        CASE WHEN available_hours > 0 THEN CAST(hours AS DOUBLE) / available_hours END AS utilisation
 FROM y
 """
+
+ROOM_UTILISATION = f"""
+WITH {LEDGER_CTES},
+u AS (
+  SELECT s.rid, r.location, CAST(date_trunc('month', s.date) AS DATE) AS month,
+         CAST(count(*) AS BIGINT) AS sessions,
+         CAST(sum(s.end_time - s.start_time) AS DECIMAL(10,2)) AS session_hours,
+         CAST(sum(r.seating_capacity) AS BIGINT) AS seats_offered,
+         CAST(sum(coalesce(o.students, 0)) AS BIGINT) AS seats_filled
+  FROM sessions s
+  LEFT JOIN occupancy o ON o.course_id = s.course_id AND o.launch_date = s.launch_date
+                       AND o.sid = s.sid
+  JOIN rooms r ON r.rid = s.rid
+  GROUP BY ALL),
+v AS (
+  SELECT u.*,
+         CAST(7 * (SELECT count(*) FROM generate_series(u.month, last_day(u.month), INTERVAL 1 DAY) g(d)
+                   WHERE isodow(g.d) <= 5) AS INTEGER) AS available_hours
+  FROM u)
+SELECT rid, location, month, sessions, session_hours, available_hours,
+       CAST(session_hours AS DOUBLE) / available_hours AS hour_utilisation,
+       seats_offered, seats_filled,
+       CASE WHEN seats_offered > 0 THEN CAST(seats_filled AS DOUBLE) / seats_offered END
+         AS seat_fill_rate
+FROM v
+"""

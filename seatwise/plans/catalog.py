@@ -286,3 +286,7 @@ def refund_liability(spark: SparkSession, path: str) -> DataFrame:
 
 def instructor_utilisation(spark: SparkSession, path: str) -> DataFrame:
     return outlook.instructor_utilisation(_t(spark, path))
+
+
+def room_utilisation(spark: SparkSession, path: str) -> DataFrame:
+    return outlook.room_utilisation(_t(spark, path))

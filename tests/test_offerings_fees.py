@@ -28,6 +28,7 @@ CASES = [
     (outlook.offering_fill_rate, outlook_sql.OFFERING_FILL_RATE),
     (outlook.refund_liability, outlook_sql.REFUND_LIABILITY),
     (outlook.instructor_utilisation, outlook_sql.INSTRUCTOR_UTILISATION),
+    (outlook.room_utilisation, outlook_sql.ROOM_UTILISATION),
 ]
 
 

@@ -125,7 +125,7 @@ def remove_benchmark(docs: DataFrame, benchmark: DataFrame, whole: bool = True,
     same = docs["doc_id"].eqNullSafe(hits["hit_id"]) & (F.xxhash64(docs["text"]) == hits["hit_hash"])
     if whole:
         return docs.join(hits, same, "left_anti")
-    cleaned = F.when(F.col("hit_spans").isNull(), docs["text"]).otherwise(cut_spans(docs["text"], F.col("hit_spans")))
+    cleaned = F.when(hits["hit_spans"].isNull(), docs["text"]).otherwise(cut_spans(docs["text"], hits["hit_spans"]))
     return docs.join(hits, same, "left").select(
         *[cleaned.alias(c) if c == "text" else docs[c] for c in docs.columns])
 

@@ -9,7 +9,6 @@ largest cosine; one that is far from every centroid is rejected.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,7 +27,6 @@ UNKNOWN = "und"
 CLUSTER_PASSES = 12
 CHUNK_BYTES = 1 << 20
 
-_LETTER = re.compile(r"[^\W\d_]")
 # Every ASCII character but the letters becomes a blank.
 _LETTERS_ONLY = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
 
@@ -46,7 +44,7 @@ def trigram_counts(text: str) -> np.ndarray:
 
 
 def has_letter(text: str | None) -> bool:
-    return bool(text) and _LETTER.search(text) is not None
+    return bool(text) and any(map(str.isalpha, text))
 
 
 @dataclass

@@ -86,13 +86,14 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame
     found = (_lines(docs).select("doc_id", F.xxhash64("line").alias("line_hash")).join(recurring, "line_hash")
              .where("doc_id <> first_id").groupBy(F.col("doc_id").alias("drop_id"))
              .agg(F.collect_set("line_hash").alias("drop_lines")))
-    joined = docs.join(cut_lineage(found, "dropped_lines"), F.col("doc_id") == F.col("drop_id"), "left")
-    lines = F.split("text", "\n")
-    left = F.filter(lines, lambda line: ~F.array_contains("drop_lines", F.xxhash64(_trimmed(line))))
-    hit = F.col("drop_lines").isNotNull() & F.col("text").isNotNull()
-    text = F.when(hit, F.array_join(left, "\n")).otherwise(F.col("text"))
+    found = cut_lineage(found, "dropped_lines")
+    joined = docs.join(found, docs["doc_id"] == found["drop_id"], "left")
+    lines = F.split(docs["text"], "\n")
+    left = F.filter(lines, lambda line: ~F.array_contains(found["drop_lines"], F.xxhash64(_trimmed(line))))
+    hit = found["drop_lines"].isNotNull() & docs["text"].isNotNull()
+    text = F.when(hit, F.array_join(left, "\n")).otherwise(docs["text"])
     dropped = F.when(hit, F.size(lines) - F.size(left)).otherwise(0)
-    new = {"text": text, "n_chars": F.when(hit, F.length(text).cast("long")).otherwise(F.col("n_chars"))
+    new = {"text": text, "n_chars": F.when(hit, F.length(text).cast("long")).otherwise(docs["n_chars"])
            if "n_chars" in docs.columns else None}
     return joined.select(*[new[c].alias(c) if c in new else docs[c] for c in docs.columns],
                          dropped.alias("n_dropped_lines"))

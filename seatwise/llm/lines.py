@@ -55,22 +55,23 @@ def recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     """
     shared = cut_lineage(_lines(docs).groupBy("leaf").count().where(F.col("count") >= min_docs).select("leaf"), "leaves")
     lines = cut_lineage(_lines(docs).join(shared, "leaf").groupBy("leaf", "line").agg(
-        F.count("*").alias("n"), F.min("doc_id").alias("first_id")), "shared_lines")
-    tokens = lines.select("leaf", "line", "n", F.posexplode(F.split("line", " ")).alias("at", "token")).withColumn(
-        "token", F.when(F.col("token").rlike("[0-9]"), WILDCARD).otherwise(F.col("token")))
-    fixed = (tokens.where(F.col("token") != WILDCARD).groupBy("leaf", "at", "token").agg(F.sum("n").alias("held"))
-             .where(F.col("held") >= min_docs).drop("held"))
-    kept = (tokens.join(fixed, ["leaf", "at", "token"]).groupBy("leaf", "line")
-            .agg(F.map_from_entries(F.collect_list(F.struct("at", "token"))).alias("fixed")))
-    size = F.size(F.split("line", " "))
-    template = F.array_join(F.transform(F.sequence(F.lit(0), size - 1),
-                                        lambda i: F.coalesce(F.col("fixed")[i], F.lit(WILDCARD))), " ")
-    lined = (kept.where(F.size("fixed") >= MIN_FIXED * size).select("leaf", "line", template.alias("template"))
-             .join(lines, ["leaf", "line"]))
+        F.count("*").alias("n"), F.min("doc_id").alias("first_id"), F.first(F.xxhash64("line")).alias("line_hash")), "shared_lines")
+    # Long lines have many tokens, so a token carries the hash of its line, not the line.
+    tokens = lines.select("leaf", "line_hash", "n", F.posexplode(F.split("line", " ")).alias("at", "token"))
+    variable = F.col("token").rlike("[0-9]")
+    tokens = tokens.select("line_hash", "n", "at", "token", variable.alias("variable"), F.when(
+        variable, F.xxhash64("line_hash", "at")).otherwise(F.xxhash64("leaf", "at", "token")).alias("place"))
+    fixed = (tokens.where("not variable").groupBy("place").agg(F.sum("n").alias("held"))
+             .where(F.col("held") >= min_docs).select("place", F.lit(True).alias("fixed")))
+    parts = tokens.join(fixed, "place", "left").select("line_hash", F.struct("at", F.when(
+        F.col("fixed"), F.col("token")).otherwise(WILDCARD).alias("token")).alias("part"), "fixed")
+    lined = (parts.groupBy("line_hash").agg(F.sort_array(F.collect_list("part")).alias("parts"), F.count("fixed").alias("n_fixed"))
+             .where(F.col("n_fixed") >= MIN_FIXED * F.size("parts"))
+             .select("line_hash", F.array_join("parts.token", " ").alias("template"))
+             .join(lines.select("line_hash", "n", "first_id"), "line_hash"))
     templates = (lined.groupBy("template").agg(F.sum("n").alias("n_docs"), F.min("first_id").alias("first_id"))
                  .where(F.col("n_docs") >= min_docs))
-    return (lined.select("template", F.xxhash64("line").alias("line_hash")).join(templates, "template")
-            .select("line_hash", "template", "n_docs", "first_id"))
+    return lined.select("template", "line_hash").join(templates, "template").select("line_hash", "template", "n_docs", "first_id")
 
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
@@ -86,7 +87,8 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame
     found = (_lines(docs).select("doc_id", F.xxhash64("line").alias("line_hash")).join(recurring, "line_hash")
              .where("doc_id <> first_id").groupBy(F.col("doc_id").alias("drop_id"))
              .agg(F.collect_set("line_hash").alias("drop_lines")))
-    found = cut_lineage(found, "dropped_lines")
+    # Both sides are sorted by id whatever their size: the list of lines grows with the corpus.
+    found = cut_lineage(found, "dropped_lines").hint("merge")
     joined = docs.join(found, docs["doc_id"] == found["drop_id"], "left")
     lines = F.split(docs["text"], "\n")
     left = F.filter(lines, lambda line: ~F.array_contains(found["drop_lines"], F.xxhash64(_trimmed(line))))

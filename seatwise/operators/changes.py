@@ -125,8 +125,7 @@ def add_employee(t: Tables, requests: DataFrame) -> Change:
     areas. New ids follow the largest existing one in req_id order. A new
     manager takes over the listed areas that exist (the latest request wins).
     """
-    areas = F.filter(F.coalesce("course_areas", F.array().cast("array<string>")),
-                     lambda a: a.isNotNull())
+    areas = F.coalesce("course_areas", F.array().cast("array<string>"))
     r = requests.withColumn("reason", first_failure([
         ("bad pay type", ~F.coalesce(F.col("salary_type").isin("monthly", "hourly"), F.lit(False))),
         ("bad category", ~F.coalesce(F.col("category").isin(*ROLES), F.lit(False))),

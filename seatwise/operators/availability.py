@@ -152,23 +152,28 @@ def _with_course(t: Tables, requests: DataFrame) -> DataFrame:
     return requests.join(t.courses.select("course_id", "course_area", "duration"), "course_id")
 
 
-def find_instructors(t: Tables, requests: DataFrame) -> DataFrame:
+def eligible_instructors(t: Tables, requests: DataFrame) -> DataFrame:
     """Instructors who may teach each (course_id, date, start_time) request.
 
     Specialist in the course's area, not departed by the date, rested (no own
     session within the break of the slot) and, when paid by the hour, under
-    the monthly cap after teaching it.
+    the monthly cap after teaching it. ``hours_left`` is what the cap leaves
+    of the month, null without a cap. Requests that name an ``eid`` are
+    checked for that instructor alone.
     """
-    req = (_with_course(t, requests.select("course_id", "date", "start_time"))
+    named = ["eid"] if "eid" in requests.columns else []
+    req = (_with_course(t, requests.select("course_id", "date", "start_time", *named))
            .withColumn("_end", F.col("start_time") + F.col("duration"))
            .where((F.weekday("date") < 5) & in_teaching_block(F.col("start_time"), F.col("_end"))))
-    cand = (req.join(specialists(t), "course_area")
+    cand = (req.join(specialists(t), ["course_area", *named])
             .where(F.col("depart_date").isNull() | (F.col("depart_date") >= F.col("date"))))
     hours = instructor_month_hours(t).withColumnRenamed("month", "_month")
     cand = (cand.withColumn("_month", F.trunc("date", "month"))
             .join(hours, ["eid", "_month"], "left")
             .where((F.col("salary_type") == "monthly")
                    | (F.coalesce("hours", F.lit(0)) + F.col("duration") <= PART_TIME_MONTHLY_CAP)))
+    capped = F.coalesce(F.col("salary_type") != "monthly", F.lit(True))
+    cand = cand.withColumn("hours_left", F.when(capped, PART_TIME_MONTHLY_CAP - F.coalesce("hours", F.lit(0))))
     own = t.sessions.select(F.col("eid").alias("s_eid"), F.col("date").alias("s_date"),
                             F.col("start_time").alias("s_start"), F.col("end_time").alias("s_end"))
     rested = cand.join(
@@ -176,7 +181,12 @@ def find_instructors(t: Tables, requests: DataFrame) -> DataFrame:
         (cand.eid == own.s_eid) & (cand.date == own.s_date)
         & (own.s_start < cand["_end"] + BREAK_HOURS) & (own.s_end > cand.start_time - BREAK_HOURS),
         "left_anti")
-    return rested.select("course_id", "date", "start_time", "eid", "name")
+    return rested.select("course_id", "date", "start_time", "eid", "name", "hours_left")
+
+
+def find_instructors(t: Tables, requests: DataFrame) -> DataFrame:
+    """``eligible_instructors`` without the hours left."""
+    return eligible_instructors(t, requests).drop("hours_left")
 
 
 def get_available_instructors(t: Tables, requests: DataFrame, start, end) -> DataFrame:

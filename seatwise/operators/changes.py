@@ -2,9 +2,9 @@
 
 Every job takes a request table (one row per request, ``req_id`` unique),
 checks each request against the current tables, and returns a ``Change``:
-the outcome of every request (status and the first failing reason) and the
-new versions of the tables it changes, built by append, keyed update or
-keyed delete. Nothing is edited in place; callers write the new versions.
+the outcome of every request (status and the first failing reason), the rows
+it adds to tables, and new versions of the tables it changes by key. Nothing
+is edited in place; callers write the added rows and the new versions.
 
 Requests that compete for something scarce (a seat, a credit, a room, an
 instructor's hour) are admitted in ``req_id`` order. The admission ranks
@@ -17,14 +17,15 @@ earlier one is ``deferred``: it may succeed on the next run.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.functions.calendar import as_date
 from seatwise.functions.ids import next_ids, number_rows
-from seatwise.functions.policy import (DEFAULT_AS_OF, NOTICE_DAYS, PAY_BY_CARD, PAY_BY_PACKAGE,
+from seatwise.functions.policy import (BREAK_HOURS, DEFAULT_AS_OF, NOTICE_DAYS, PAY_BY_CARD, PAY_BY_PACKAGE,
                                        REFUND_RATE)
 from seatwise.operators import availability
 from seatwise.operators.cards import current_card, newest_card
@@ -41,8 +42,16 @@ ROLES = ("manager", "administrator", "instructor")
 
 
 class Change(NamedTuple):
+    """Outcomes, whole new versions of some tables, and rows to add to others."""
+
     outcomes: DataFrame
     tables: dict[str, DataFrame]
+    added: dict[str, DataFrame] = {}
+
+
+def _rows_for(t: Tables, **rows: DataFrame) -> dict[str, DataFrame]:
+    """New rows by table, in the columns of the table."""
+    return {name: df.select(*t.raw(name).columns) for name, df in rows.items()}
 
 
 def first_failure(checks: list[tuple[str, Column]]) -> Column:
@@ -58,24 +67,86 @@ def status_of(reason: str = "reason") -> Column:
 
 
 def admit_in_order(df: DataFrame, group: list[str], limit: Column | None = None,
-                   eligible: str = "reason") -> DataFrame:
+                   contested: Column | None = None) -> DataFrame:
     """Defer requests that lose to an earlier request of their group.
 
     Among the rows still eligible (null ``reason``), number them by req_id
     inside ``group``; rows beyond ``limit`` (default 1) get reason
-    ``deferred`` and status ``deferred``. The input is checkpointed first:
-    it is read twice here, and admissions are chained.
+    ``deferred`` and status ``deferred``. Rows for which ``contested`` does
+    not hold take no part and stay as they are. The input is checkpointed
+    first: it is read twice here, and admissions are chained.
     """
     df = cut_lineage(df)
-    ok = df.where(F.col(eligible).isNull())
+    ok = df.where(F.col("reason").isNull())
+    if contested is not None:
+        ok = ok.where(contested)
     ranked = number_rows(ok.select("req_id", *group), ["req_id"], "_turn", group=group)
     out = df.join(ranked.select("req_id", "_turn"), "req_id", "left")
     cap = limit if limit is not None else F.lit(1)
     lost = F.col("_turn").isNotNull() & (F.col("_turn") > cap)
-    return (out.withColumn(eligible, F.when(lost, F.lit("deferred")).otherwise(F.col(eligible)))
+    return (out.withColumn("reason", F.when(lost, F.lit("deferred")).otherwise(F.col("reason")))
             .drop("_turn"))
 
 
+def _length() -> Column:
+    return F.col("end_time") - F.col("start_time")
+
+
+def _clear_of(slots: DataFrame, taken: DataFrame, key: str) -> DataFrame:
+    """The slots that no slot in ``taken`` of the same ``key`` and date overlaps.
+
+    Instructors need a break between sessions, rooms do not.
+    """
+    gap = BREAK_HOURS if key == "eid" else 0
+    other = taken.select(F.col(key).alias("_key"), F.col("date").alias("_date"),
+                         (F.col("start_time") - gap).alias("_from"), (F.col("end_time") + gap).alias("_to"))
+    return slots.join(other, (F.col(key) == F.col("_key")) & (F.col("date") == F.col("_date"))
+                      & (F.col("start_time") < F.col("_to")) & (F.col("end_time") > F.col("_from")), "left_anti")
+
+
+def admit_slots(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Defer requests whose slot overlaps that of an earlier admitted request.
+
+    ``keys`` name what a slot occupies (``rid`` a room, ``eid`` an
+    instructor, whose ``hours_left`` also run down). In every round the
+    requests that come first on their date for everything they occupy are
+    admitted, and those they overlap drop out. A day has room for a few
+    sessions only, so a room that a whole batch asks for takes a few rounds,
+    each of them one grouped minimum and one join.
+    """
+    df = cut_lineage(df)
+    hours = ["hours_left"] if "eid" in keys else []
+    waiting = df.where(F.col("reason").isNull()).select("req_id", "date", "start_time", "end_time", *keys, *hours)
+    admitted = []
+    while not waiting.isEmpty():
+        first = waiting
+        for k in keys:
+            first = (first.join(waiting.groupBy(k, "date").agg(F.min("req_id").alias("_first")), [k, "date"])
+                     .where(F.col("req_id") == F.col("_first")).drop("_first"))
+        if hours:
+            month = Window.partitionBy("eid", F.trunc("date", "month")).orderBy("req_id")
+            first = (first.withColumn("_sum", F.sum(_length()).over(month))
+                     .where(F.col("hours_left").isNull() | (F.col("_sum") <= F.col("hours_left"))))
+        first = cut_lineage(first)
+        admitted.append(first.select("req_id"))
+        waiting = waiting.join(first.select("req_id"), "req_id", "left_anti")
+        for k in keys:
+            waiting = _clear_of(waiting, first, k)
+        if hours:
+            taught = first.groupBy("eid", F.trunc("date", "month").alias("_month")).agg(F.sum(_length()).alias("_taught"))
+            waiting = (waiting.withColumn("_month", F.trunc("date", "month")).join(taught, ["eid", "_month"], "left")
+                       .withColumn("hours_left", F.col("hours_left") - F.coalesce("_taught", F.lit(0)))
+                       .drop("_month", "_taught")
+                       .where(F.col("hours_left").isNull() | (F.col("hours_left") >= _length())))
+        waiting = cut_lineage(waiting)
+    if not admitted:
+        return df
+    ids = reduce(DataFrame.unionByName, admitted).withColumn("_admitted", F.lit(True))
+    lost = F.col("reason").isNull() & F.col("_admitted").isNull()
+    return (df.join(ids, "req_id", "left")
+            .withColumn("reason", F.when(lost, F.lit("deferred")).otherwise(F.col("reason"))).drop("_admitted"))
+
+
 def _outcome_status() -> Column:
     return (F.when(F.col("reason").isNull(), F.lit("accepted"))
             .when(F.col("reason") == "deferred", F.lit("deferred"))
@@ -141,9 +212,8 @@ def add_employee(t: Tables, requests: DataFrame) -> Change:
                  .select("req_id", "new_eid", F.explode(F.array_distinct("course_areas")).alias("name"))
                  .groupBy("name").agg(F.max_by("new_eid", "req_id").alias("eid")))
     return Change(_outcomes(r, "new_eid"), {
-        "employees": append_rows(t.employees, hires),
         "course_areas": keyed_update(t.course_areas, takeovers, ["name"], ["eid"]),
-    })
+    }, _rows_for(t, employees=hires))
 
 
 # ---------------------------------------------------------------- customers and cards
@@ -165,10 +235,7 @@ def add_customer(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_OF) -> Change:
     customers = ok.select(F.col("new_cust_id").alias("cust_id"), "name", "email", "phone", "address")
     cards = ok.select(F.col("card_number").alias("number"), F.col("new_cust_id").alias("cust_id"),
                       F.lit(d).alias("from_date"), "expiry_date")
-    return Change(_outcomes(r, "new_cust_id"), {
-        "customers": append_rows(t.customers, customers),
-        "credit_cards": append_rows(t.credit_cards, cards),
-    })
+    return Change(_outcomes(r, "new_cust_id"), {}, _rows_for(t, customers=customers, credit_cards=cards))
 
 
 def update_credit_card(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_OF) -> Change:
@@ -191,8 +258,8 @@ def update_credit_card(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_OF) -> C
     cards = (r.where(F.col("reason").isNull())
              .select(F.col("card_number").alias("number"), "cust_id", F.lit(d).alias("from_date"),
                      "expiry_date"))
-    return Change(r.select("req_id", "cust_id", status_of().alias("status"), "reason"), {
-        "credit_cards": append_rows(t.credit_cards, cards)})
+    return Change(r.select("req_id", "cust_id", status_of().alias("status"), "reason"), {},
+                  _rows_for(t, credit_cards=cards))
 
 
 # ---------------------------------------------------------------- catalogue
@@ -208,7 +275,7 @@ def add_course(t: Tables, requests: DataFrame) -> Change:
     r = r.join(ok.select("req_id", "new_course_id"), "req_id", "left")
     courses = ok.select(F.col("new_course_id").alias("course_id"), "title", "description",
                         "course_area", "duration")
-    return Change(_outcomes(r, "new_course_id"), {"courses": append_rows(t.courses, courses)})
+    return Change(_outcomes(r, "new_course_id"), {}, _rows_for(t, courses=courses))
 
 
 def add_course_package(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_OF) -> Change:
@@ -225,8 +292,7 @@ def add_course_package(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_OF) -> C
     r = r.join(ok.select("req_id", "new_package_id"), "req_id", "left")
     packs = ok.select(F.col("new_package_id").alias("package_id"), "num_free_registrations",
                       "sale_start_date", "sale_end_date", "name", "price")
-    return Change(_outcomes(r, "new_package_id"),
-                  {"course_packages": append_rows(t.course_packages, packs)})
+    return Change(_outcomes(r, "new_package_id"), {}, _rows_for(t, course_packages=packs))
 
 
 # ---------------------------------------------------------------- packages and bookings
@@ -259,7 +325,7 @@ def buy_course_package(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_OF) -> C
     buys = (r.where(ok).select("package_id", "card_number", F.lit(d).alias("date"),
                                "num_remaining_redemptions"))
     return Change(_outcomes(r, "package_id", "card_number", "num_remaining_redemptions"),
-                  {"buys": append_rows(t.buys, buys)})
+                  {}, _rows_for(t, buys=buys))
 
 
 def _session_dates(t: Tables) -> DataFrame:
@@ -311,7 +377,7 @@ def cancel_registration(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_OF) ->
                     .cast("int").alias("num_remaining_redemptions")))
     outcomes = r.select("cust_id", *SESSION_KEY, status_of().alias("status"), "reason",
                         "refund_amt", "package_credit")
-    return Change(outcomes, {"cancels": append_rows(t.cancels, cancels), "buys": buys})
+    return Change(outcomes, {"buys": buys}, _rows_for(t, cancels=cancels))
 
 
 def _seats(t: Tables) -> DataFrame:
@@ -366,8 +432,7 @@ def register_session(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_OF) -> Cha
     ]))
     r = admit_in_order(r, ["cust_id", "course_id"])
     r = r.withColumn("_pkey", F.when(by_package, F.to_json("_p")))
-    r = admit_in_order(r, ["_pkey"], F.when(F.col("_pkey").isNull(), F.lit(1 << 30))
-                       .otherwise(F.col("_p.num_remaining_redemptions")))
+    r = admit_in_order(r, ["_pkey"], F.col("_p.num_remaining_redemptions"), contested=by_package)
     r = admit_in_order(r, SESSION_KEY, F.col("free"))
     ok = F.col("reason").isNull()
     r = r.select("*", F.when(ok, F.when(by_card, F.col("_card")).otherwise(F.col("_p.card_number")))
@@ -385,7 +450,7 @@ def register_session(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_OF) -> Cha
                     (F.col("num_remaining_redemptions") - F.coalesce("_used", F.lit(0)))
                     .cast("int").alias("num_remaining_redemptions")))
     return Change(_outcomes(r, "card_number", "package_id", "buy_date"),
-                  {"registrations": append_rows(t.registrations, booked), "buys": buys})
+                  {"buys": buys}, _rows_for(t, registrations=booked))
 
 
 def update_course_session(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_OF) -> Change:
@@ -436,24 +501,25 @@ def update_instructor(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_OF) -> Ch
     requests: req_id, course_id, launch_date, sid, eid. The instructor must
     pass the same rules as a new booking of the slot (specialist, employed,
     rested, under the part-time cap), so the current instructor is refused.
-    One change per instructor and day per batch, in req_id order.
+    The rules hold across the batch: later requests see the hours that
+    earlier ones have filled.
     """
     d = as_date(as_of)
-    r = _future_session(t, requests.withColumnRenamed("eid", "new_eid"), d).drop("eid")
-    asked = r.where(F.col("_session").isNotNull()).select(
-        "course_id", F.col("session_date").alias("date"), "start_time")
-    fits = (availability.find_instructors(t, asked.distinct())
-            .select("course_id", F.col("date").alias("session_date"), "start_time",
-                    F.col("eid").alias("new_eid"), F.lit(True).alias("_fits")))
-    r = r.join(fits, ["course_id", "session_date", "start_time", "new_eid"], "left")
+    r = _future_session(t, requests.withColumnRenamed("eid", "new_eid"), d).drop("eid").withColumnsRenamed(
+        {"new_eid": "eid", "session_date": "date"})
+    asked = r.where(F.col("_session").isNotNull()).select("course_id", "date", "start_time", "eid")
+    fits = (availability.eligible_instructors(t, asked.distinct()).drop("name").withColumn("_fits", F.lit(True)))
+    durations = t.courses.select("course_id", "duration")
+    r = (r.join(fits, ["course_id", "date", "start_time", "eid"], "left").join(durations, "course_id", "left")
+         .withColumn("end_time", F.col("start_time") + F.col("duration")))
     r = r.withColumn("reason", first_failure([
         ("unknown session", F.col("_session").isNull()),
-        ("session started", F.col("session_date") <= F.lit(d)),
+        ("session started", F.col("date") <= F.lit(d)),
         ("instructor not eligible", F.col("_fits").isNull()),
     ]))
-    r = admit_in_order(r, ["new_eid", "session_date"])
-    moves = r.where(F.col("reason").isNull()).select(*SESSION_KEY, F.col("new_eid").alias("eid"))
-    return Change(_outcomes(r, "new_eid"),
+    r = admit_slots(admit_in_order(r, SESSION_KEY), ["eid"])
+    moves = r.where(F.col("reason").isNull()).select(*SESSION_KEY, "eid")
+    return Change(_outcomes(r, F.col("eid").alias("new_eid")),
                   {"sessions": keyed_update(t.sessions, moves, SESSION_KEY, ["eid"])})
 
 
@@ -461,8 +527,8 @@ def update_room(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_OF) -> Change:
     """Move future sessions to rooms that are free and hold the current students.
 
     requests: req_id, course_id, launch_date, sid, rid. The offering's
-    capacity moves by the difference between the rooms. One move into a room
-    per day per batch, in req_id order.
+    capacity moves by the difference between the rooms. Moves into one room
+    are admitted in req_id order as long as their hours do not overlap.
     """
     d = as_date(as_of)
     rooms = t.rooms.select(F.col("rid").alias("new_rid"), F.col("seating_capacity").alias("_new_cap"))
@@ -492,7 +558,8 @@ def update_room(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_OF) -> Change:
         ("room busy", F.col("_busy")),
         ("room too small", F.col("_new_cap") < F.coalesce("students", F.lit(0))),
     ]))
-    r = admit_in_order(r, ["new_rid", "session_date"])
+    r = r.drop("rid").withColumnsRenamed({"new_rid": "rid", "session_date": "date"})
+    r = admit_slots(admit_in_order(r, SESSION_KEY), ["rid"]).withColumnRenamed("rid", "new_rid")
     ok = r.where(F.col("reason").isNull())
     moves = ok.select(*SESSION_KEY, F.col("new_rid").alias("rid"))
     shift = (ok.groupBy(*OFFERING_KEY)
@@ -546,9 +613,9 @@ def _slot_checks(t: Tables, r: DataFrame) -> DataFrame:
                                          F.col("end_time").alias("s_end")), ["rid", "date"])
                  .where((F.col("s_start") < F.col("end_time")) & (F.col("s_end") > F.col("start_time")))
                  .select("req_id").distinct().withColumn("_room_busy", F.lit(True)))
-    fits = (availability.find_instructors(
-        t, r.select("course_id", "date", "start_time").distinct())
-        .select("course_id", "date", "start_time", "eid", F.lit(True).alias("_fits")))
+    fits = (availability.eligible_instructors(
+        t, r.select("course_id", "date", "start_time", "eid").distinct())
+        .drop("name").withColumn("_fits", F.lit(True)))
     rooms = t.rooms.select("rid", F.col("seating_capacity").alias("room_capacity"))
     return (r.join(room_busy, "req_id", "left")
             .join(fits, ["course_id", "date", "start_time", "eid"], "left")
@@ -561,8 +628,8 @@ def add_session(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_OF) -> Change:
     requests: req_id, course_id, launch_date, sid, date, start_time, eid,
     rid. The slot must be on the teaching calendar, the room free, the
     instructor eligible and the offering's own sessions clear of it. Offering
-    dates widen and capacity is recomputed. One new session per room and
-    day, and per instructor and day, per batch.
+    dates widen and capacity is recomputed. These rules also hold between
+    the requests of a batch, in req_id order.
     """
     d = as_date(as_of)
     o = (t.offerings.select(*OFFERING_KEY, "registration_deadline").dropDuplicates(OFFERING_KEY)
@@ -591,16 +658,15 @@ def add_session(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_OF) -> Change:
         ("instructor not eligible", F.col("_fits").isNull()),
         ("offering clash", F.col("_own_clash")),
     ]))
-    r = admit_in_order(r, ["rid", "date"])
-    r = admit_in_order(r, ["eid", "date"])
-    r = admit_in_order(r, OFFERING_KEY)
-    new = r.where(F.col("reason").isNull()).select(*t.sessions.columns)
+    r = r.withColumn("offering", F.concat_ws(" ", *OFFERING_KEY))
+    r = admit_slots(admit_in_order(r, SESSION_KEY), ["rid", "eid", "offering"])
+    # read several times below
+    new = cut_lineage(r.where(F.col("reason").isNull()).select(*t.sessions.columns))
     sessions = append_rows(t.sessions, new)
     touched = new.select(*OFFERING_KEY).distinct()
     rollup = offering_rollup(t.with_table("sessions", sessions)).join(touched, OFFERING_KEY, "left_semi")
     return Change(_outcomes(r), {
-        "sessions": sessions,
-        "offerings": refreshed_offerings(t, sessions_rollup=rollup).drop("changed")})
+        "offerings": refreshed_offerings(t, sessions_rollup=rollup).drop("changed")}, _rows_for(t, sessions=new))
 
 
 OFFERING_REQUEST = ("req_id bigint, course_id bigint, fees decimal(10,2), launch_date date, "
@@ -608,98 +674,123 @@ OFFERING_REQUEST = ("req_id bigint, course_id bigint, fees decimal(10,2), launch
                     "sessions array<struct<date:date,start_time:decimal(4,2),rid:bigint>>")
 
 
+SLOT = ["course_area", "duration", "date", "start_time"]
+
+
+def _first_in_line(slots: DataFrame, group: list[str]) -> DataFrame:
+    """The requests (``req_id``) whose every slot comes first in its group."""
+    first = slots.groupBy(*group).agg(F.min("req_id").alias("_first"))
+    return (slots.join(first, group).groupBy("req_id")
+            .agg(F.bool_and(F.col("_first") == F.col("req_id")).alias("_ok")).where("_ok").select("req_id"))
+
+
+def _checked_slots(t: Tables, base: DataFrame) -> DataFrame:
+    """One row per wanted session with the first reason why it cannot take place."""
+    slots = (base.select("req_id", "course_id", "course_area", "duration", "launch_date",
+                         F.posexplode("sessions").alias("_pos", "s"))
+             .select("req_id", "course_id", "course_area", "duration", "launch_date",
+                     (F.col("_pos") + 1).cast("int").alias("sid"), "s.date", "s.start_time",
+                     (F.col("s.start_time") + F.col("duration")).alias("end_time"), "s.rid"))
+    rooms = t.rooms.select("rid", F.col("seating_capacity").alias("room_capacity"))
+    slots = cut_lineage(slots.join(rooms, "rid", "left"))
+    open_rooms = _clear_of(slots, t.sessions, "rid").select("req_id", "sid", F.lit(True).alias("_open"))
+    order = Window.partitionBy("req_id", "date").orderBy("start_time", "sid")
+    return (slots.join(open_rooms, ["req_id", "sid"], "left")
+            .withColumn("_before", F.lag("end_time").over(order))
+            .withColumn("reason", first_failure([
+                ("not a teaching slot", (F.weekday("date") >= 5)
+                 | ~availability.in_teaching_block(F.col("start_time"), F.col("end_time"))),
+                ("unknown room", F.col("room_capacity").isNull()),
+                ("room busy", F.col("_open").isNull()),
+                ("sessions clash", F.col("_before") > F.col("start_time")),
+            ])).drop("_open", "_before"))
+
+
+def _staff_round(t: Tables, waiting: DataFrame, pick: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """One round of giving whole offerings their instructors.
+
+    Returns the sessions placed, the requests for which no instructor is left,
+    and the requests that came first everywhere and still cannot be staffed.
+    The k-th request for a slot gets its k-th eligible instructor, and an
+    offering is placed if all of its instructors are free for all of it.
+    """
+    # eligibility depends on area, length and time, so one course stands for all alike
+    asked = waiting.groupBy(*SLOT).agg(F.min("course_id").alias("course_id"))
+    ranks = Window.partitionBy(*SLOT).orderBy(F.col("eid") if pick == "lowest" else F.col("eid").desc())
+    fits = cut_lineage(availability.eligible_instructors(t, asked).join(asked, ["course_id", "date", "start_time"])
+                       .select(*SLOT, "eid", "hours_left", F.row_number().over(ranks).cast("long").alias("_turn")))
+    hopeless = waiting.join(fits, SLOT, "left_anti").select("req_id").distinct()
+    hopeful = waiting.join(hopeless, "req_id", "left_anti")
+    front = hopeful.join(_first_in_line(hopeful, ["rid", "date"]), "req_id", "left_semi")
+    turns = cut_lineage(number_rows(front, ["req_id", "sid"], "_turn", group=SLOT))
+    given = cut_lineage(turns.join(fits, [*SLOT, "_turn"]))
+    month = Window.partitionBy("eid", F.trunc("date", "month")).orderBy("req_id", "sid")
+    day = Window.partitionBy("eid", "date").orderBy("start_time", "sid")
+    rested = F.coalesce(F.lag("end_time").over(day) + BREAK_HOURS <= F.col("start_time"), F.lit(True))
+    capped = F.coalesce(F.sum(_length()).over(month) > F.col("hours_left"), F.lit(False))
+    placed = (given.join(_first_in_line(given, ["eid", "date"]), "req_id", "left_semi")
+              .withColumn("_ok", rested).withColumn("_over", capped)
+              .groupBy("req_id").agg(F.bool_and(F.col("_ok") & ~F.col("_over")).alias("_ok"), F.count("*").alias("_given"))
+              .join(turns.groupBy("req_id").agg(F.count("*").alias("_wanted")), "req_id")
+              .where(F.col("_ok") & (F.col("_given") == F.col("_wanted"))).select("req_id"))
+    stuck = turns.groupBy("req_id").agg(F.max("_turn").alias("_turn")).where("_turn = 1").select("req_id")
+    return cut_lineage(given.join(placed, "req_id", "left_semi")), cut_lineage(hopeless), stuck
+
+
 def add_course_offering(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_OF,
                         pick: str = "lowest", check_target: bool = True) -> Change:
     """Create offerings with their sessions, all or nothing per offering.
 
     requests: see ``OFFERING_REQUEST``. Sessions are numbered in array order
     and each gets the lowest (or, with ``pick="highest"``, the highest)
-    eligible instructor. Position k of every offering is assigned in round
-    k, so later sessions see the instructors given to earlier ones; the
-    timetable between rounds is a checkpointed table, which keeps each
-    round's plan short. Where offerings of one batch clash on a room or an
-    instructor, the lower req_id keeps it and the other offering is
-    deferred whole.
+    eligible instructor still free. Everything that does not depend on other
+    requests is checked first, so a bad request never takes a room or an
+    instructor from a good one. The rest compete in req_id order, in rounds:
+    each round sees only offerings placed whole in the rounds before, and
+    offerings that can no longer be placed are deferred.
     """
     d = as_date(as_of)
-    spark = t.spark
-    courses = t.courses.select("course_id", "duration", F.lit(True).alias("_course"))
+    courses = t.courses.select("course_id", "course_area", "duration", F.lit(True).alias("_course"))
     admins = (t.employees.where(F.col("category") == "administrator")
-              .select("eid", F.lit(True).alias("_admin")))
-    base = (requests.join(courses, "course_id", "left").join(admins, "eid", "left")
-            .withColumn("_n", F.size(F.coalesce("sessions", F.array()))))
-    slots = (base.select("req_id", "course_id", "launch_date", "duration",
-                         F.posexplode("sessions").alias("_pos", "s"))
-             .select("req_id", "course_id", "launch_date", (F.col("_pos") + 1).cast("int").alias("sid"),
-                     F.col("s.date").alias("date"), F.col("s.start_time").alias("start_time"),
-                     (F.col("s.start_time") + F.col("duration")).alias("end_time"),
-                     F.col("s.rid").alias("rid")))
-    rooms = t.rooms.select("rid", F.col("seating_capacity").alias("room_capacity"))
-    slots = slots.join(rooms, "rid", "left")
-    rounds = base.agg(F.max("_n")).collect()[0][0] or 0
-    timetable = t.sessions
-    assigned = []
-    for k in range(1, rounds + 1):
-        tk = t.with_table("sessions", timetable)
-        step = slots.where(F.col("sid") == k)
-        fits = availability.find_instructors(tk, step.select("course_id", "date", "start_time").distinct())
-        best = F.min("eid") if pick == "lowest" else F.max("eid")
-        chosen = (fits.groupBy("course_id", "date", "start_time").agg(best.alias("eid")))
-        step = step.join(chosen, ["course_id", "date", "start_time"], "left")
-        busy = (step.select("req_id", "rid", "date", "start_time", "end_time")
-                .join(timetable.select("rid", "date", F.col("start_time").alias("s_start"),
-                                       F.col("end_time").alias("s_end")), ["rid", "date"])
-                .where((F.col("s_start") < F.col("end_time")) & (F.col("s_end") > F.col("start_time")))
-                .select("req_id").distinct().withColumn("_busy", F.lit(True)))
-        step = (step.join(busy, "req_id", "left")
-                .withColumn("reason", first_failure([
-                    ("not a teaching slot", (F.weekday("date") >= 5)
-                     | ~availability.in_teaching_block(F.col("start_time"), F.col("end_time"))),
-                    ("unknown room", F.col("room_capacity").isNull()),
-                    ("room busy", F.col("_busy")),
-                    ("no instructor", F.col("eid").isNull()),
-                ])))
-        step = admit_in_order(step, ["rid", "date"])
-        step = admit_in_order(step, ["eid", "date"])
-        step = cut_lineage(step)
-        assigned.append(step)
-        placed = step.where(F.col("reason").isNull()).select(*t.sessions.columns)
-        timetable = cut_lineage(append_rows(timetable, placed))
-    if assigned:
-        per_slot = assigned[0]
-        for s in assigned[1:]:
-            per_slot = per_slot.unionByName(s)
-        verdict = (per_slot.groupBy("req_id")
-                   .agg(F.min_by("reason", F.struct(F.col("reason").isNull(), "sid")).alias("_slot_reason"),
-                        F.sum("room_capacity").alias("_capacity"),
-                        F.min("date").alias("_start"), F.max("date").alias("_end")))
-    else:
-        verdict = spark.createDataFrame([], "req_id bigint, _slot_reason string, _capacity bigint, "
-                                            "_start date, _end date")
-    r = base.join(verdict, "req_id", "left")
+              .select("eid", F.lit(True).alias("_admin")).distinct())
     existing = t.offerings.select(*OFFERING_KEY, F.lit(True).alias("_exists")).distinct()
-    r = r.join(existing, OFFERING_KEY, "left")
+    base = cut_lineage(requests.join(courses, "course_id", "left").join(admins, "eid", "left")
+                       .join(existing, OFFERING_KEY, "left"))
+    slots = cut_lineage(_checked_slots(t, base))
+    verdict = slots.groupBy("req_id").agg(
+        F.min_by("reason", F.struct(F.col("reason").isNull(), "sid")).alias("_slot_reason"),
+        F.sum("room_capacity").alias("_capacity"), F.min("date").alias("_start"), F.max("date").alias("_end"))
     checks = [
         ("unknown course", F.col("_course").isNull()),
         ("offering exists", F.col("_exists")),
         ("not an administrator", F.col("_admin").isNull()),
-        ("no sessions", F.col("_n") == 0),
+        ("no sessions", F.coalesce(F.size("sessions"), F.lit(0)) <= 0),
         ("deadline passed", F.col("registration_deadline") < F.lit(d)),
-        ("session refused", F.col("_slot_reason").isNotNull() & (F.col("_slot_reason") != "deferred")),
     ]
     if check_target:
-        checks.append(("capacity below target",
-                       F.col("_capacity") < F.col("target_number_registrations")))
-    r = r.withColumn("reason", first_failure(checks))
-    r = r.withColumn("reason", F.when(F.col("reason").isNull() & (F.col("_slot_reason") == "deferred"),
-                                      F.lit("deferred")).otherwise(F.col("reason")))
-    ok_ids = r.where(F.col("reason").isNull()).select("req_id")
-    new_sessions = (per_slot.join(ok_ids, "req_id", "left_semi").select(*t.sessions.columns)
-                    if assigned else t.sessions.limit(0))
+        checks.append(("capacity below target", F.col("_capacity") < F.col("target_number_registrations")))
+    r = base.join(verdict, "req_id", "left")
+    r = r.withColumn("reason", F.coalesce(first_failure(checks), F.col("_slot_reason")))
+    r = cut_lineage(admit_in_order(r, OFFERING_KEY))
+
+    waiting = cut_lineage(slots.drop("reason", "room_capacity")
+                          .join(r.where(F.col("reason").isNull()).select("req_id"), "req_id", "left_semi"))
+    placed, unstaffed = t.sessions.limit(0).withColumn("req_id", F.lit(0).cast("long")), None
+    while not waiting.isEmpty():
+        now = t.with_table("sessions", append_rows(t.sessions, placed))
+        new, hopeless, stuck = _staff_round(now, waiting, pick)
+        unstaffed = hopeless if unstaffed is None else unstaffed
+        placed = placed.unionByName(new.select(*placed.columns))
+        gone = hopeless.unionByName(stuck if new.isEmpty() else new.select("req_id"))
+        late = waiting.join(_clear_of(waiting, new, "rid"), ["req_id", "sid"], "left_anti").select("req_id")
+        waiting = cut_lineage(waiting.join(gone.unionByName(late), "req_id", "left_anti"))
+    if unstaffed is not None:
+        done = placed.select("req_id").distinct().withColumn("_placed", F.lit(True))
+        r = (r.join(done, "req_id", "left").join(unstaffed.withColumn("_unstaffed", F.lit(True)), "req_id", "left")
+             .withColumn("reason", F.coalesce("reason", F.when(F.col("_placed"), None)
+                                              .when(F.col("_unstaffed"), "no instructor").otherwise("deferred"))))
     new_offerings = r.where(F.col("reason").isNull()).select(
         "course_id", "launch_date", F.col("_start").alias("start_date"), F.col("_end").alias("end_date"),
         "registration_deadline", "target_number_registrations",
         F.col("_capacity").cast("int").alias("seating_capacity"), "fees", "eid")
-    return Change(_outcomes(r), {
-        "offerings": append_rows(t.offerings, new_offerings),
-        "sessions": append_rows(t.sessions, new_sessions)})
+    return Change(_outcomes(r), {}, _rows_for(t, offerings=new_offerings, sessions=placed))

@@ -57,12 +57,15 @@ def read_pay_slips(t: Tables, slips: str) -> DataFrame:
 
 
 def apply_change(change, out: str) -> DataFrame:
-    """Write the new table versions of a change job and its outcomes.
+    """Write what a change job adds and changes, and its outcomes.
 
-    Tables go to ``<out>/<table>.parquet`` (readable as a table set by
-    ``Tables.at(spark, out)``), outcomes to ``<out>/outcomes``; the written
-    outcomes are returned.
+    Rows to add go to ``<out>/added/<table>.parquet`` alone, ready to be
+    moved into the table's folder; the files already there are not touched.
+    Tables changed by key go to ``<out>/<table>.parquet`` whole, outcomes to
+    ``<out>/outcomes``; the written outcomes are returned.
     """
+    for name, df in change.added.items():
+        write_table(df, f"{out}/added/{name}.parquet")
     for name, df in change.tables.items():
         write_table(df, f"{out}/{name}.parquet")
     return write_and_read(change.outcomes, f"{out}/outcomes")

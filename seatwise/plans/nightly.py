@@ -3,13 +3,14 @@
 Nightly: ingest the raw files, rebuild the ledger and derived tables from
 the curated ones, repair stored offering and purchase values, and run the
 audits. Each step writes its own table; a step whose table already carries
-Spark's _SUCCESS marker from an earlier run is not redone, so a restart
-after a stop resumes where it left off. Every step is deterministic, so
-resuming and redoing give the same tables.
+Spark's _SUCCESS marker from an earlier run for the same date and source is not
+redone, so a restart after a stop resumes where it left off. Every step is
+deterministic, so resuming and redoing give the same tables.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from seatwise.functions.calendar import as_date
 from seatwise.functions.policy import DEFAULT_AS_OF, DEFAULT_PAY_DATE
 from seatwise.operators import fees, ledger, offerings, packages
 from seatwise.plans import jobs
-from seatwise.plans.quality import data_quality_report
+from seatwise.plans.quality import AUDIT_RULES, data_quality_report
 from seatwise.session import run_jobs
 from seatwise.sources.ingest import ingest_raw_tables, read_quarantine
 from seatwise.sources.schemas import RAW_TABLES
@@ -33,19 +34,28 @@ def _step(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> Dat
     return spark.read.parquet(path)
 
 
+def nightly_folder(src: str, out: str, as_of=DEFAULT_AS_OF) -> str:
+    """Where the nightly tables of a date and source are kept."""
+    return f"{out}/{as_date(as_of).isoformat()}-{zlib.crc32(src.rstrip('/').encode()):08x}"
+
+
 def nightly_refresh(spark: SparkSession, src: str, out: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Run the daily batch into ``out``; returns (table_name, rows) per table written."""
+    """Run the daily batch; returns (table_name, rows) per table written.
+
+    Every date and source has its own folder under ``out``, so the tables of
+    one run are never taken for those of another.
+    """
     d = as_date(as_of)
+    out = nightly_folder(src, out, d)
     if not table_written(spark, f"{out}/ingest_summary"):
         ingest_raw_tables(spark, src, out)
     # curated tables hold no exact repeats, so the jobs need not drop them again
     t = Tables.at(spark, f"{out}/curated", deduplicated=True)
     # the signed ledger over the largest tables is written once and read by
     # every derived table that needs it
-    events = _step(spark, f"{out}/derived/ledger_events", lambda: ledger.ledger_events(t))
+    events = _step(spark, f"{out}/derived/booking_ledger", lambda: ledger.ledger_events(t))
     t = t.with_derived("ledger_events", events)
     derived = {
-        "booking_ledger": lambda: ledger.booking_ledger(t),
         "session_occupancy": lambda: ledger.session_occupancy(t),
         "customer_net_bookings": lambda: ledger.customer_net_bookings(t),
         "live_bookings": lambda: ledger.live_bookings(t),
@@ -59,6 +69,7 @@ def nightly_refresh(spark: SparkSession, src: str, out: str, as_of=DEFAULT_AS_OF
     written = run_jobs({name: (lambda name=name, build=build:
                                _step(spark, f"{out}/derived/{name}", build))
                         for name, build in derived.items()})
+    written["booking_ledger"] = events
     # repaired stored values, merged by key into new versions of the tables
     written.update(run_jobs({
         "offerings_repaired": lambda: _step(
@@ -75,6 +86,7 @@ def nightly_refresh(spark: SparkSession, src: str, out: str, as_of=DEFAULT_AS_OF
     tally = {f"curated.{n}": spark.read.parquet(f"{out}/curated/{n}.parquet")
              for n in RAW_TABLES}
     tally["quarantine"] = read_quarantine(spark, out)
+    tally.update({f"audits.{n}": spark.read.parquet(f"{out}/quality/audits/{n}") for n in AUDIT_RULES})
     tally.update(written)
     counts = list(run_jobs({name: df.count for name, df in tally.items()}).items())
     summary = spark.createDataFrame(counts, "table_name string, rows bigint")

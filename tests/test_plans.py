@@ -72,3 +72,8 @@ def test_nightly_refresh_resumes(spark):
     assert first["booking_ledger"] == ledger.booking_ledger(Tables.at(spark, path)).count()
     again = {r.table_name: r.rows for r in nightly.nightly_refresh(spark, path, out).collect()}
     assert again == first
+    # every folder with data files is listed once
+    folder = nightly.nightly_folder(path, out)
+    tables = {d for d, _, files in os.walk(folder) if "_SUCCESS" in files and "quarantine" not in d}
+    assert len(first) == len(tables - {f"{folder}/ingest_summary", f"{folder}/nightly_summary"}) + 1
+    assert nightly.nightly_folder(path, out, "2021-06-16") != folder != nightly.nightly_folder("/other", out)

@@ -213,14 +213,13 @@ def promote_courses(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
     all_areas = t.course_areas.agg(F.collect_set("name").alias("_areas"))
     never_areas = (never.crossJoin(F.broadcast(all_areas))
                    .select("cust_id", F.explode("_areas").alias("course_area")))
-    interests = booked_areas.unionByName(never_areas).distinct()
+    # both sides are made unique while small, so the large result needs no second shuffle
+    interests = (booked_areas.unionByName(never_areas).distinct()
+                 .join(t.customers.select("cust_id", "name").distinct(), "cust_id"))
     offers = (t.offerings.where(F.col("registration_deadline") >= F.lit(d))
               .join(t.courses.select("course_id", "title", "course_area"), "course_id")
               .select("course_area", "course_id", "title", "launch_date",
-                      "registration_deadline", "fees"))
-    names = t.customers.select("cust_id", "name")
+                      "registration_deadline", "fees").distinct())
     return (interests.join(offers, "course_area")
-            .join(names, "cust_id")
             .select("cust_id", "name", "course_area", "course_id", "title", "launch_date",
-                    "registration_deadline", "fees")
-            .distinct())
+                    "registration_deadline", "fees"))

@@ -124,7 +124,8 @@ def room_utilisation(t: Tables) -> DataFrame:
     weekdays = F.size(F.filter(F.sequence(month, F.last_day(month)),
                                lambda day: F.weekday(day) < 5))
     available = (weekdays * F.lit(BLOCK_HOURS_PER_DAY)).cast("int")
-    used = (t.sessions.join(session_occupancy(t), SESSION_KEY, "left")
+    used = (t.sessions.dropDuplicates(SESSION_KEY)
+            .join(session_occupancy(t).dropDuplicates(SESSION_KEY), SESSION_KEY, "left")
             .join(rooms, "rid")
             .groupBy("rid", "location", F.trunc("date", "month").alias("month"))
             .agg(F.count(F.lit(1)).cast("bigint").alias("sessions"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatwise.functions import sql_functions
 from seatwise.operators import (audits, availability, cards, fees, ledger, offerings,
-                                outlook, packages, staff)
+                                outlook, packages, retention, staff)
 from seatwise.plans import jobs, nightly, quality
 from seatwise.session import work_dir
 from seatwise.sources import ingest
@@ -290,3 +290,7 @@ def instructor_utilisation(spark: SparkSession, path: str) -> DataFrame:
 
 def room_utilisation(spark: SparkSession, path: str) -> DataFrame:
     return outlook.room_utilisation(_t(spark, path))
+
+
+def customer_retention(spark: SparkSession, path: str) -> DataFrame:
+    return retention.customer_retention(_t(spark, path))

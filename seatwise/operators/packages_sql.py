@@ -65,7 +65,7 @@ sd AS (SELECT DISTINCT course_id, launch_date, sid, date AS session_date FROM se
 early AS (SELECT row_number() OVER () AS cid, c.cust_id, c.date
           FROM (SELECT DISTINCT * FROM cancels) c JOIN sd USING (course_id, launch_date, sid)
           WHERE c.package_credit = 1 AND sd.session_date >= c.date + 7),
-matched AS (SELECT e.cid, p.package_id, p.card_number, p.buy_date,
+matched AS (SELECT e.cid, e.date AS cancel_date, p.package_id, p.card_number, p.buy_date,
                    row_number() OVER (PARTITION BY e.cid ORDER BY p.buy_date DESC,
                                       p.package_id DESC, p.card_number DESC) AS rn
             FROM early e JOIN p ON p.cust_id = e.cust_id AND p.buy_date <= e.date),

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seatwise.functions import sql_functions
-from seatwise.operators import (audits, availability, cards, fees, ledger, offerings,
-                                outlook, packages, retention, staff)
+from seatwise.operators import (audits, availability, cards, fees, forecast, ledger, offerings,
+                                outlook, outreach, packages, retention, revenue, staff)
 from seatwise.plans import jobs, nightly, quality
 from seatwise.session import work_dir
 from seatwise.sources import ingest
@@ -294,3 +294,24 @@ def room_utilisation(spark: SparkSession, path: str) -> DataFrame:
 
 def customer_retention(spark: SparkSession, path: str) -> DataFrame:
     return retention.customer_retention(_t(spark, path))
+
+
+def forecast_enrolment(spark: SparkSession, path: str) -> DataFrame:
+    return forecast.forecast_enrolment(_t(spark, path))
+
+
+# Customers and the books
+def recommend_courses(spark: SparkSession, path: str) -> DataFrame:
+    return outreach.recommend_courses(_t(spark, path))
+
+
+def merge_duplicate_customers(spark: SparkSession, path: str) -> DataFrame:
+    return jobs.merge_duplicate_customers(_t(spark, path), work_dir(spark, "merge_customers"))
+
+
+def package_revenue(spark: SparkSession, path: str) -> DataFrame:
+    return revenue.package_revenue(_t(spark, path))
+
+
+def fee_restatement(spark: SparkSession, path: str) -> DataFrame:
+    return revenue.fee_restatement(_t(spark, path))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from seatwise.functions.calendar import as_date, month_start
 from seatwise.functions.policy import DEFAULT_PAY_DATE
-from seatwise.operators import offerings, packages, staff
-from seatwise.sources.sinks import write_and_read, write_table
+from seatwise.operators import customers, offerings, packages, staff
+from seatwise.sources.sinks import keyed_delete, write_and_read, write_table
 from seatwise.sources.tables import Tables
 
 
@@ -38,6 +38,19 @@ def reconcile_package_balance(t: Tables, out: str) -> DataFrame:
     return changes
 
 
+def merge_duplicate_customers(t: Tables, out: str) -> DataFrame:
+    """Give every person entered more than once a single id, and return the ids given up.
+
+    Writes ``<out>/customers.parquet`` without the rows given up, and
+    ``credit_cards`` and ``cancels`` beside it with the kept ids.
+    """
+    given_up = write_and_read(customers.duplicate_customers(t), f"{out}/given_up")
+    write_table(keyed_delete(t.customers, given_up, ["cust_id"]), f"{out}/customers.parquet")
+    for name in ("credit_cards", "cancels"):
+        write_table(customers.with_kept_ids(t.raw(name), given_up), f"{out}/{name}.parquet")
+    return write_and_read(customers.merge_counts(t, given_up), f"{out}/merged")
+
+
 def pay_salary(t: Tables, slips: str, as_of=DEFAULT_PAY_DATE) -> DataFrame:
     """Compute the month's pay and write its slips.
 

@@ -88,11 +88,11 @@ def admit_in_order(df: DataFrame, group: list[str], limit: Column | None = None,
             .drop("_turn"))
 
 
-def _length() -> Column:
+def slot_length() -> Column:
     return F.col("end_time") - F.col("start_time")
 
 
-def _clear_of(slots: DataFrame, taken: DataFrame, key: str) -> DataFrame:
+def clear_of(slots: DataFrame, taken: DataFrame, key: str) -> DataFrame:
     """The slots that no slot in ``taken`` of the same ``key`` and date overlaps.
 
     Instructors need a break between sessions, rooms do not.
@@ -125,19 +125,19 @@ def admit_slots(df: DataFrame, keys: list[str]) -> DataFrame:
                      .where(F.col("req_id") == F.col("_first")).drop("_first"))
         if hours:
             month = Window.partitionBy("eid", F.trunc("date", "month")).orderBy("req_id")
-            first = (first.withColumn("_sum", F.sum(_length()).over(month))
+            first = (first.withColumn("_sum", F.sum(slot_length()).over(month))
                      .where(F.col("hours_left").isNull() | (F.col("_sum") <= F.col("hours_left"))))
         first = cut_lineage(first)
         admitted.append(first.select("req_id"))
         waiting = waiting.join(first.select("req_id"), "req_id", "left_anti")
         for k in keys:
-            waiting = _clear_of(waiting, first, k)
+            waiting = clear_of(waiting, first, k)
         if hours:
-            taught = first.groupBy("eid", F.trunc("date", "month").alias("_month")).agg(F.sum(_length()).alias("_taught"))
+            taught = first.groupBy("eid", F.trunc("date", "month").alias("_month")).agg(F.sum(slot_length()).alias("_taught"))
             waiting = (waiting.withColumn("_month", F.trunc("date", "month")).join(taught, ["eid", "_month"], "left")
                        .withColumn("hours_left", F.col("hours_left") - F.coalesce("_taught", F.lit(0)))
                        .drop("_month", "_taught")
-                       .where(F.col("hours_left").isNull() | (F.col("hours_left") >= _length())))
+                       .where(F.col("hours_left").isNull() | (F.col("hours_left") >= slot_length())))
         waiting = cut_lineage(waiting)
     if not admitted:
         return df
@@ -693,7 +693,7 @@ def _checked_slots(t: Tables, base: DataFrame) -> DataFrame:
                      (F.col("s.start_time") + F.col("duration")).alias("end_time"), "s.rid"))
     rooms = t.rooms.select("rid", F.col("seating_capacity").alias("room_capacity"))
     slots = cut_lineage(slots.join(rooms, "rid", "left"))
-    open_rooms = _clear_of(slots, t.sessions, "rid").select("req_id", "sid", F.lit(True).alias("_open"))
+    open_rooms = clear_of(slots, t.sessions, "rid").select("req_id", "sid", F.lit(True).alias("_open"))
     order = Window.partitionBy("req_id", "date").orderBy("start_time", "sid")
     return (slots.join(open_rooms, ["req_id", "sid"], "left")
             .withColumn("_before", F.lag("end_time").over(order))
@@ -727,7 +727,7 @@ def _staff_round(t: Tables, waiting: DataFrame, pick: str) -> tuple[DataFrame, D
     month = Window.partitionBy("eid", F.trunc("date", "month")).orderBy("req_id", "sid")
     day = Window.partitionBy("eid", "date").orderBy("start_time", "sid")
     rested = F.coalesce(F.lag("end_time").over(day) + BREAK_HOURS <= F.col("start_time"), F.lit(True))
-    capped = F.coalesce(F.sum(_length()).over(month) > F.col("hours_left"), F.lit(False))
+    capped = F.coalesce(F.sum(slot_length()).over(month) > F.col("hours_left"), F.lit(False))
     placed = (given.join(_first_in_line(given, ["eid", "date"]), "req_id", "left_semi")
               .withColumn("_ok", rested).withColumn("_over", capped)
               .groupBy("req_id").agg(F.bool_and(F.col("_ok") & ~F.col("_over")).alias("_ok"), F.count("*").alias("_given"))
@@ -782,7 +782,7 @@ def add_course_offering(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_OF,
         unstaffed = hopeless if unstaffed is None else unstaffed
         placed = placed.unionByName(new.select(*placed.columns))
         gone = hopeless.unionByName(stuck if new.isEmpty() else new.select("req_id"))
-        late = waiting.join(_clear_of(waiting, new, "rid"), ["req_id", "sid"], "left_anti").select("req_id")
+        late = waiting.join(clear_of(waiting, new, "rid"), ["req_id", "sid"], "left_anti").select("req_id")
         waiting = cut_lineage(waiting.join(gone.unionByName(late), "req_id", "left_anti"))
     if unstaffed is not None:
         done = placed.select("req_id").distinct().withColumn("_placed", F.lit(True))

@@ -315,3 +315,7 @@ def package_revenue(spark: SparkSession, path: str) -> DataFrame:
 
 def fee_restatement(spark: SparkSession, path: str) -> DataFrame:
     return revenue.fee_restatement(_t(spark, path))
+
+
+def repair_timetable(spark: SparkSession, path: str) -> DataFrame:
+    return jobs.repair_timetable(_t(spark, path), work_dir(spark, "repair_timetable"))

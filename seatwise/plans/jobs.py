@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.functions.calendar import as_date, month_start
-from seatwise.functions.policy import DEFAULT_PAY_DATE
-from seatwise.operators import customers, offerings, packages, staff
+from seatwise.functions.policy import DEFAULT_AS_OF, DEFAULT_PAY_DATE
+from seatwise.operators import customers, offerings, packages, repair, staff
 from seatwise.sources.sinks import keyed_delete, write_and_read, write_table
 from seatwise.sources.tables import Tables
 
@@ -51,6 +51,17 @@ def merge_duplicate_customers(t: Tables, out: str) -> DataFrame:
     return write_and_read(customers.merge_counts(t, given_up), f"{out}/merged")
 
 
+def repair_timetable(t: Tables, out: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Mend instructors and rooms of future sessions, and return one row per session.
+
+    Writes the new ``<out>/sessions.parquet`` and ``<out>/offerings.parquet``.
+    """
+    repairs, new_sessions, new_offerings = repair.repair_timetable(t, as_of)
+    write_table(new_sessions, f"{out}/sessions.parquet")
+    write_table(new_offerings, f"{out}/offerings.parquet")
+    return repairs
+
+
 def pay_salary(t: Tables, slips: str, as_of=DEFAULT_PAY_DATE) -> DataFrame:
     """Compute the month's pay and write its slips.
 

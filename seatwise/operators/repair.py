@@ -17,6 +17,9 @@ from seatwise.session import cut_lineage
 from seatwise.sources.sinks import keyed_update
 from seatwise.sources.tables import Tables
 
+# A sessions row by key and time, so that repeated keys are kept apart.
+SLOT = [*SESSION_KEY, "date", "start_time", "end_time"]
+
 
 def instructor_faults(t: Tables) -> DataFrame:
     """Sessions whose instructor breaks a rule."""
@@ -54,37 +57,40 @@ def suitable_rooms(t: Tables, asked: DataFrame, students: DataFrame) -> DataFram
 
 
 def _mend(t: Tables, key: str, as_of, faults: Callable[[Tables], DataFrame],
-          suitable: Callable[[Tables, DataFrame], DataFrame]) -> Tables:
+          suitable: Callable[[Tables, DataFrame], DataFrame]) -> tuple[Tables, DataFrame]:
     """Replace ``key`` (``eid`` or ``rid``) of faulty future sessions until nothing more can be cured.
 
     In every round each faulty session picks one suitable replacement, spread
     by a hash. Per day, one session joins each replacement and one leaves
     each instructor or room, so what a move cures by itself stays as it is.
-    A round that has any candidate cures at least one session and a cured one
-    never turns faulty again, so the rounds come to an end.
+    A round that has any candidate cures at least one session, and none moves
+    twice, so the rounds come to an end. Returns the new tables and the
+    sessions that nothing could cure.
     """
     future = F.col("date") > F.lit(as_date(as_of))
-    slot = [*SESSION_KEY, "date", "start_time", "end_time"]
-    session = F.struct(*SESSION_KEY)
-    month = Window.partitionBy(key, F.trunc("date", "month")).orderBy(*SESSION_KEY)
+    session = F.struct(*SLOT)
+    unmoved = t.sessions.select(*SLOT, key)
+    month = Window.partitionBy(key, F.trunc("date", "month")).orderBy(*SLOT)
     while True:
         faulty = cut_lineage(t.sessions.where(future).join(faults(t), SESSION_KEY, "left_semi"), "timetable_faults")
-        old = faulty.select(*SESSION_KEY, F.col(key).alias("_old"))
-        picked = (suitable(t, faulty).groupBy(*slot)
+        if faulty.isEmpty():
+            return t, faulty
+        asked = faulty.join(unmoved, [*SLOT, key], "left_semi").withColumn("_old", F.col(key))
+        picked = (suitable(t, asked).groupBy(*SLOT)
                   .agg(F.min_by(F.struct(key, "hours_left"),
-                                F.struct("preference", F.xxhash64(key, *SESSION_KEY), key)).alias("_p"))
-                  .select(*slot, "_p.*").join(old, SESSION_KEY))
+                                F.struct("preference", F.xxhash64(key, *SESSION_KEY), key)).alias("_p"), F.min("_old").alias("_old"))
+                  .select(*SLOT, "_p.*", "_old"))
         picked = cut_lineage(picked, "timetable_picks")
+        if picked.isEmpty():
+            return t, faulty
         leaving = picked.groupBy("_old", "date").agg(F.min(session).alias("_first"))
         moves = picked.join(leaving, ["_old", "date"]).where(session == F.col("_first")).drop("_first")
         joining = moves.groupBy(key, "date").agg(F.min(session).alias("_first"))
         moves = (moves.join(joining, [key, "date"]).where(session == F.col("_first"))
                  .withColumn("_sum", F.sum(slot_length()).over(month))
                  .where(F.col("hours_left").isNull() | (F.col("_sum") <= F.col("hours_left"))))
-        if picked.isEmpty():
-            return t
         t = t.with_table("sessions", cut_lineage(
-            keyed_update(t.sessions, moves.select(*SESSION_KEY, key), SESSION_KEY, [key]), "timetable"))
+            keyed_update(t.sessions, moves.select(*SLOT, key), SLOT, [key]), "timetable"))
 
 
 def repair_timetable(t: Tables, as_of=DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -95,14 +101,14 @@ def repair_timetable(t: Tables, as_of=DEFAULT_AS_OF) -> tuple[DataFrame, DataFra
     follow the seats of the new rooms.
     """
     students = cut_lineage(session_occupancy(t).dropDuplicates(SESSION_KEY), "students")
-    new = _mend(t, "eid", as_of, instructor_faults, suitable_instructors)
-    new = _mend(new, "rid", as_of, lambda now: room_faults(now, students),
-                lambda now, asked: suitable_rooms(now, asked, students))
-    given = new.sessions.select(*SESSION_KEY, F.col("eid").alias("new_eid"), F.col("rid").alias("new_rid"))
-    left = [faults.withColumn(name, F.lit(True)) for name, faults in (
-        ("instructor_fault", instructor_faults(new)), ("room_fault", room_faults(new, students)))]
+    new, untaught = _mend(t, "eid", as_of, instructor_faults, suitable_instructors)
+    new, unhoused = _mend(new, "rid", as_of, lambda now: room_faults(now, students),
+                          lambda now, asked: suitable_rooms(now, asked, students))
+    given = new.sessions.select(*SLOT, F.col("eid").alias("new_eid"), F.col("rid").alias("new_rid"))
+    left = [faulty.select(*SESSION_KEY, F.lit(True).alias(name)).distinct()
+            for name, faulty in (("instructor_fault", untaught), ("room_fault", unhoused))]
     repairs = (t.sessions.where(F.col("date") > F.lit(as_date(as_of)))
-               .join(given.dropDuplicates(SESSION_KEY), SESSION_KEY)
+               .join(given.dropDuplicates(SLOT), SLOT)
                .join(left[0], SESSION_KEY, "left").join(left[1], SESSION_KEY, "left")
                .na.fill(False, ["instructor_fault", "room_fault"])
                .select(*SESSION_KEY, F.col("eid").alias("old_eid"), "new_eid", F.col("rid").alias("old_rid"), "new_rid",

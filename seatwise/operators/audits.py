@@ -396,10 +396,10 @@ def audit_keys(t: Tables) -> DataFrame:
             rows = rows.where(cond)
         keys = (t.raw(parent).select(*[F.col(p).alias(c) for c, p in zip(ccols, pcols)])
                 .distinct())
-        cols = [F.col(c) for c in ccols]
-        # a null part never matches a parent key, so the row is unresolved
-        missing = rows.select(*cols).join(keys, ccols, "left_anti")
-        parts.append(missing.groupBy(*ccols).agg(F.count(F.lit(1)).alias("occurrences"))
+        # counted per key before the join, so a hot key is one row in it; a null
+        # part never matches a parent key, so it counts as unresolved
+        counted = rows.groupBy(*ccols).agg(F.count(F.lit(1)).alias("occurrences"))
+        parts.append(counted.join(keys, ccols, "left_anti")
                      .select(F.lit(child).alias("table_name"),
                              F.lit(f"unresolved {child}.{parent}").alias("rule"),
                              _key_text(ccols).alias("key_text"), "occurrences"))

@@ -171,8 +171,8 @@ def audit_redemptions(t: Tables, with_credit_rule: bool = True) -> DataFrame:
     known_buys = (t.buys.select("package_id", "card_number", F.col("date").alias("buy_date"),
                                 F.lit(True).alias("_buy")).distinct())
     credits = t.course_packages.select("package_id", "num_free_registrations")
-    r = (t.distinct("registrations").where(F.col("payment_method") == PAY_BY_PACKAGE)
-         .join(known_buys, PURCHASE_KEY, "left")
+    booked = t.distinct("registrations").where(F.col("payment_method") == PAY_BY_PACKAGE)
+    r = (booked.join(known_buys, PURCHASE_KEY, "left")
          .join(_known_sessions(t), SESSION_KEY, "left")
          .join(_offering_deadlines(t), ["course_id", "launch_date"], "left")
          .join(credits, "package_id", "left"))
@@ -188,7 +188,7 @@ def audit_redemptions(t: Tables, with_credit_rule: bool = True) -> DataFrame:
         # shuffle), a running total over that purchase's days (one row per
         # day), and a number inside one purchase's day.
         day = [*PURCHASE_KEY, "date"]
-        per_day = r.groupBy(*day).agg(F.count(F.lit(1)).alias("_day_n"))
+        per_day = booked.groupBy(*day).agg(F.count(F.lit(1)).alias("_day_n"))
         earlier_days = Window.partitionBy(*PURCHASE_KEY).orderBy("date").rowsBetween(
             Window.unboundedPreceding, -1)
         before = per_day.select(*[F.col(c).alias(f"_d_{c}") for c in day],

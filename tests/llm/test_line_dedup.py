@@ -1,5 +1,8 @@
 """Recurring line templates go from all documents but one; everything else stays."""
 
+import random
+
+import pytest
 from corpus import CLASHING, documents, odd_texts
 
 from seatwise.llm import lines
@@ -32,3 +35,16 @@ def test_odd_rows_and_clashing_columns(spark):
     assert len(rows) == docs.count()
     assert all(r[c] == str(r.doc_id) for r in rows for c in CLASHING)
     assert lines.drop_recurring_lines(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("size", [200, 1_000, 5_000, 20_000])
+def test_fields_of_words_stay_fields_in_any_corpus(spark, size):
+    rng = random.Random(size)
+    word = lambda kind: f"{kind}{''.join(rng.choice('aeiou') for _ in range(2))}{rng.choice('bcdfghklmnpr')}"
+    signed = [f"Written for you by {word('N')} from our office in {word('T')} today" for _ in range(size)]
+    # Prose with the same beginning and length, one line in five.
+    prose = [" ".join(["Written for you", *(word(rng.choice("xyz")) for _ in range(8))]) for _ in range(size // 5)]
+    out = lines.drop_recurring_lines(documents(spark, signed + prose)).collect()
+    assert {r.doc_id for r in out if not r.n_dropped_lines} == {0, *range(size, size + size // 5)}
+    found = lines.recurring_lines(documents(spark, signed)).select("template", "n_docs").distinct().collect()
+    assert [tuple(r) for r in found] == [("Written for you by <*> from our office in <*> today", size)]

@@ -29,6 +29,8 @@ MIN_TOKENS = 3
 MIN_FIXED = 0.6
 # Part of the documents with a fixed word at its place that must follow the template, for half of its words.
 MIN_SHARE = 0.5
+# Words after the leading tokens that must belong together; "go to" alone makes no template of "I want to go to ...".
+MIN_BOUND = 3
 WILDCARD = "<*>"
 _VARIABLE = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*"
 
@@ -66,9 +68,10 @@ def _bound_words(known: Column, need: Column) -> Column:
     ``known`` has ``held``, the documents with a word at its place, and
     ``place``. Fixed words of one template are held by equally many documents,
     so the words are taken from a row of similar counts. The more common half
-    may stand in other templates too; ``least`` is what the others ask for.
+    may stand in other templates too, unless fewer than ``MIN_BOUND`` words
+    would be left; ``least`` is what the others ask for.
     """
-    middle = F.floor((need - 1) / 2).cast("int")
+    middle = F.least(F.floor((need - 1) / 2).cast("int"), need - MIN_BOUND)
 
     def pick(words: Column) -> Column:
         likeness = lambda i: F.get(words, i + need - 1)["held"] / F.get(words, i + middle)["held"]
@@ -98,9 +101,9 @@ def _shared_lines(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]
     known = (words.select("line_hash", "place").join(held, "place").groupBy("line_hash")
              .agg(F.collect_list(F.struct("held", "place")).alias("known")))
     rest = F.col("n_words") - F.col("n_lead")
-    need = F.greatest(_part(rest), _part(F.col("n_tokens")) - F.col("n_lead"))
+    need = F.greatest(_part(rest), _part(F.col("n_tokens")) - F.col("n_lead"), F.lit(MIN_BOUND))
     same = F.when(F.col("n_words") >= _part(F.col("n_tokens")), F.struct(F.col("form").alias("key"), F.lit(0.0).alias("least")))
-    alike = F.when((need > 0) & (need < rest) & (F.size("known") >= need), _bound_words(F.col("known"), need))
+    alike = F.when((need < rest) & (F.size("known") >= need), _bound_words(F.col("known"), need))
     keys = cut_lineage(lines.drop("line", "leaf").join(known, "line_hash", "left")
                        .select("line_hash", "n", "first_id", F.explode(F.array_compact(F.array(same, alike))).alias("by"))
                        .select("line_hash", "n", "first_id", "by.*"), "line_keys")

@@ -48,3 +48,11 @@ def test_fields_of_words_stay_fields_in_any_corpus(spark, size):
     assert {r.doc_id for r in out if not r.n_dropped_lines} == {0, *range(size, size + size // 5)}
     found = lines.recurring_lines(documents(spark, signed)).select("template", "n_docs").distinct().collect()
     assert [tuple(r) for r in found] == [("Written for you by <*> from our office in <*> today", size)]
+
+
+def test_lines_that_only_begin_alike_stay(spark):
+    ends = ["leave", "sing aloud", "go home", "go north", "go away", "go to sea", "go to Rome", "go to bed", "see the moon", "see the king",
+            "eat", "rest here", "ask", "be brave", "be kind", "be heard", "be there", "be loved", "go to court", "go to town", "see the fair"]
+    texts = [f"I want to {end}" for end in ends] + [f"Last changed on {i}.5.2020" for i in range(6)] + ["I want to stop now"] * 5
+    out = lines.drop_recurring_lines(documents(spark, texts)).collect()
+    assert {r.doc_id for r in out if r.n_dropped_lines} == {*range(22, 27), *range(28, 32)}

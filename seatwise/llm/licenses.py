@@ -1,12 +1,14 @@
 """Finding license notices in documents.
 
 Two kinds of evidence are combined: fixed phrases, wherever their words stand
-in a row, and an exact set-similarity join of text blocks (lines) with notice
-templates. A block matches a template if it holds at least a given share of
-the template's distinct words. Words are ordered by their document frequency,
-rarest first; since a match must share one of the first few words of that
-order, only those are joined, and length and position bound the overlap that
-is still possible before it is counted.
+in a row, and an exact set-similarity join of text blocks with notice
+templates. A block is a line, or a run of words a little longer than the
+template wherever it stands, so a notice may be wrapped. A block matches a
+template if it holds at least a given share of the template's distinct words.
+Words are ordered by their document frequency, rarest first; since a match must
+share one of the first few words of that order, documents are joined on those
+only, and position bounds the overlap that is still possible before it is
+counted. Only the documents left are cut into blocks.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from seatwise.llm.text import let, plain_words
 
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-# Notices by label, as words of a single line.
+# Notices by label, as plain words.
 TEMPLATES = {
     "mit": "released under the mit license",
     "apache": "licensed under the apache license version 2 0",
@@ -28,8 +30,14 @@ TEMPLATES = {
     "bsd": "redistribution and use in source and binary forms with or without modification are permitted",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software",
     "all-rights-reserved": "all rights reserved",
+    "mit-terms": "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
+    "bsd-terms": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
+    "apache-terms": "you may not use this file except in compliance with the license you may obtain a copy of the license at",
+    "gpl-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation",
 }
 CONTAINMENT = 0.9
+# Length of a run of words as a multiple of the template's, for words put in between.
+RUN_LENGTH = 1.25
 
 
 def phrase_starts(words: Column, phrases: dict[str, str]) -> Column:
@@ -62,13 +70,36 @@ def _word_order(docs: DataFrame, vocabulary: list[str]) -> list[str]:
     return sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
 
 
+def run_length(template: str) -> int:
+    """The number of words in a run that is compared with ``template``."""
+    return math.ceil(RUN_LENGTH * len(template.split()))
+
+
+def _blocks(text: Column, template: Column, run: Column) -> Column:
+    """``line`` and ``held``, the number of template words, of every line and every run that starts with such a word."""
+    held = lambda words: F.size(F.array_intersect(words, template)).alias("held")
+
+    def runs(words: Column) -> Column:
+        starts = F.filter(F.transform(words, lambda w, i: F.struct(w["word"].alias("word"), w["line"].alias("line"), i.alias("at"))),
+                          lambda s: F.array_contains(template, s["word"]))
+        return F.transform(starts, lambda s: F.struct(s["line"].alias("line"), held(F.slice(words, s["at"] + 1, run)["word"])))
+
+    def both(lines: Column) -> Column:
+        placed = F.flatten(F.transform(lines, lambda words, i: F.transform(
+            words, lambda w: F.struct(w.alias("word"), i.alias("line")))))
+        return F.concat(F.transform(lines, lambda words, i: F.struct(i.alias("line"), held(words))), let(placed, runs))
+
+    return let(F.transform(F.split(text, "\n"), lambda line: plain_words(line)), both)
+
+
 def matching_blocks(docs: DataFrame, templates: dict[str, str] | None = None,
                     containment: float = CONTAINMENT) -> DataFrame:
-    """Every line that holds ``containment`` of a template's distinct words.
+    """Every line where a block begins that holds ``containment`` of a template's distinct words.
 
     Columns: ``doc_id``, ``text_hash``, ``line`` (from 0), ``label`` and
-    ``share``, the part of the template's words that the line holds. The
-    templates are a parameter and few; the documents are never collected.
+    ``share``, the largest part of the template's words that a block from that
+    line holds. The templates are a parameter and few; the documents are never
+    collected.
     """
     templates = templates if templates is not None else TEMPLATES
     sets = {label: sorted(set(text.split())) for label, text in templates.items()}
@@ -77,22 +108,21 @@ def matching_blocks(docs: DataFrame, templates: dict[str, str] | None = None,
     index = []
     for label, words in sets.items():
         ordered, need = sorted(words, key=place.__getitem__), math.ceil(containment * len(words) - 1e-9)
-        index += [(w, label, ordered, i, need) for i, w in enumerate(ordered[:len(words) - need + 1])]
+        index += [(w, label, ordered, i, need, run_length(templates[label])) for i, w in enumerate(ordered[:len(words) - need + 1])]
+    keys = sorted({row[0] for row in index}) or [""]
     index = docs.sparkSession.createDataFrame(
-        index, "word string, label string, template array<string>, template_at int, need int")
-    keys = F.lit(sorted({r["word"] for r in index.select("word").collect()}) or [""])
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").where(
-        F.arrays_overlap(plain_words(F.col("text")), keys))
-    lines = (rows.select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("line", "block"))
-             .select("doc_id", "text_hash", "line", plain_words(F.col("block")).alias("words"))
-             .select("doc_id", "text_hash", "line", F.size(F.array_distinct("words")).alias("n_words"),
-                     F.array_intersect(F.lit(order), "words").alias("known")))
-    pairs = (lines.select("*", F.posexplode("known").alias("at", "word")).join(F.broadcast(index), "word")
-             .where("n_words >= need and size(known) >= need")
+        index, "word string, label string, template array<string>, template_at int, need int, run int")
+    rows = docs.select("doc_id", "text", F.array_intersect(F.lit(order), plain_words(F.col("text"))).alias("known"))
+    pairs = (rows.where(F.arrays_overlap("known", F.lit(keys)))
+             .select("*", F.posexplode("known").alias("at", "word")).join(F.broadcast(index), "word")
              .where("least(size(template) - template_at, size(known) - at) >= need"))
-    share = F.size(F.array_intersect("known", "template")) / F.size("template")
-    return (pairs.where(F.size(F.array_intersect("known", "template")) >= F.col("need"))
-            .select("doc_id", "text_hash", "line", "label", share.alias("share")).distinct())
+    # A document meets a template once, at the rarest word they share.
+    common = F.array_intersect("known", "template")
+    pairs = pairs.where((F.size(common) >= F.col("need")) & (F.get(common, F.lit(0)) == F.col("word")))
+    blocks = F.filter(_blocks(F.col("text"), F.col("template"), F.col("run")), lambda b: b["held"] >= F.col("need"))
+    return (pairs.select("doc_id", F.xxhash64("text").alias("text_hash"), "label", F.size("template").alias("n"), F.explode(blocks).alias("block"))
+            .groupBy("doc_id", "text_hash", F.col("block.line").alias("line"), "label")
+            .agg(F.max(F.col("block.held") / F.col("n")).alias("share")))
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
@@ -102,7 +132,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
     ``n_words``; ``n_base`` places of fixed phrases, ``first_word`` and
     ``last_word`` the first and last of them (null without any) and
     ``base_labels``; ``labels`` adds those of matching templates, and ``score``
-    is the best share of a template found in one line, 0 without a match.
+    is the best share of a template found in one block, 0 without a match.
     Labels are distinct, sorted and joined by commas. A null text has no words.
     """
     blocks = matching_blocks(docs, templates, containment).groupBy("doc_id", "text_hash").agg(

@@ -1,4 +1,4 @@
-"""License phrases and template containment against a plain search over all lines."""
+"""License phrases and template containment against a plain search over all lines and runs of words."""
 
 import re
 
@@ -19,10 +19,10 @@ def plain(text):
         p = phrase.split()
         places += [(i, label) for i in range(len(own) - len(p) + 1) if own[i:i + len(p)] == p]
     found, best = set(), 0.0
-    for line in (text or "").split("\n"):
-        held = set(words(line))
-        for label, template in licenses.TEMPLATES.items():
-            t = set(template.split())
+    lines = [set(words(line)) for line in (text or "").split("\n")]
+    for label, template in licenses.TEMPLATES.items():
+        t, n = set(template.split()), licenses.run_length(template)
+        for held in lines + [set(own[i:i + n]) for i in range(len(own))]:
             share = len(held & t) / len(t)
             if share >= licenses.CONTAINMENT:
                 found.add(label)
@@ -44,6 +44,17 @@ def test_scan_equals_plain_search(spark):
     assert got == {i: plain(t) for i, t in enumerate(texts)}
 
 
+def test_wrapped_notices_are_found(spark):
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction"""
+    bsd = """ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:"""
+    apart = "\n".join(f"{w} {'and so on ' * 9}" for w in licenses.TEMPLATES["mit-grant"].split())
+    got = {r.doc_id: (r.labels, r.score) for r in licenses.scan_licenses(documents(spark, [mit, bsd, f"a b\n\n{mit}\n{bsd}", apart])).collect()}
+    assert got == {0: ("mit-grant", 1.0), 1: ("bsd", 1.0), 2: ("bsd,mit-grant", 1.0), 3: ("", 0.0)}
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["mit license"])
     assert licenses.scan_licenses(docs.limit(0)).count() == 0

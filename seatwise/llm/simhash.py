@@ -140,6 +140,13 @@ def links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFram
     return pairs.mapInArrow(compare, "a long, b long").distinct()
 
 
+def _rooted(firsts: DataFrame, max_distance: int) -> DataFrame:
+    """``firsts``, one row per fingerprint, with the ``root`` of the fingerprint's group."""
+    roots = connected_components(links(firsts.select("fingerprint"), max_distance))
+    return (firsts.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+            .withColumn("root", F.coalesce("root", "fingerprint")))
+
+
 def near_duplicates(docs: DataFrame, max_distance: int = MAX_DISTANCE,
                     shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """One row per document: ``doc_id``, ``fingerprint`` (16 hex digits), ``component_id``.
@@ -155,10 +162,31 @@ def near_duplicates(docs: DataFrame, max_distance: int = MAX_DISTANCE,
                          .drop("text"), "fingerprints")
     firsts = cut_lineage(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")),
                          "fingerprints")
-    roots = connected_components(links(firsts.select("fingerprint"), max_distance))
-    rooted = (firsts.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-              .withColumn("root", F.coalesce("root", "fingerprint")))
+    rooted = _rooted(firsts, max_distance)
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     groups = rooted.join(smallest, "root").select("fingerprint", "component_id")
     return marked.join(groups, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def one_per_group(docs: DataFrame, max_distance: int = MAX_DISTANCE,
+                  shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """One row of ``docs`` for every near-duplicate group, with all its columns.
+
+    It is the row with the smallest ``doc_id``; null comes after all others.
+    Among rows that repeat an id, a hash of the whole row decides, so the
+    choice does not depend on how the table is laid out.
+    """
+    row_hash = F.xxhash64(*[docs[c] for c in docs.columns])
+    marked = with_fingerprint(docs.select("doc_id", "text", row_hash.alias("row_hash")), shingle_words=shingle_words)
+    rows = cut_lineage(marked.drop("text"), "fingerprints").groupBy("fingerprint", "doc_id", "row_hash").agg(F.count("*").alias("copies"))
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_hash", "copies")
+    firsts = cut_lineage(rows.groupBy("fingerprint").agg(F.min(order).alias("first")), "fingerprints")
+    chosen = cut_lineage(_rooted(firsts, max_distance).groupBy("root").agg(F.min("first").alias("first")).select("first.*"), "survivors")
+
+    def kept(keys: DataFrame) -> DataFrame:
+        same = docs["doc_id"].eqNullSafe(keys["doc_id"]) & (row_hash == keys["row_hash"])
+        return docs.join(keys, same, "left_semi")
+
+    # Only rows that are repeated as a whole are still there more than once.
+    return kept(chosen.where("copies = 1")).unionByName(kept(chosen.where("copies > 1")).dropDuplicates())

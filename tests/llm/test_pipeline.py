@@ -25,3 +25,13 @@ def test_stages_take_an_empty_table(spark):
     empty = spark.read.parquet(f"{path}/documents.parquet").limit(0)
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, path).count() == 0, name
+
+
+def test_one_near_copy_stays_whatever_the_ids(spark):
+    rows = [(None, "alone without an id"), (None, "another one without an id"), (None, "a pair of copies, no ids"), (None, "a pair of copies, no ids"),
+            (1, "an id on one of two copies"), (None, "an id on one of two copies"), (2, "the same row again"), (2, "the same row again"),
+            (3, "one id for two different texts"), (3, "this is the second text of that id"), (5, "plain copies of a text"), (4, "plain copies of a text")]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    out = corpus_pipeline.keep_one_near_copy(spark, docs, "")
+    assert out.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in out.collect()), key=str) == sorted({*rows} - {(None, rows[4][1]), (5, rows[10][1])}, key=str)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from seatwise.llm import decontaminate, language, licenses, lines, packing, quality, simhash, urls
+from seatwise.llm import (decontaminate, infill, jaccard, language, licenses, lines, packing, quality, simhash, spelling,
+                          urls)
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -49,3 +51,21 @@ def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The predicted language of every document."""
     return language.identify_languages(_table(spark, sf_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of every document among those that share nearly all of their word shingles."""
+    return jaccard.similar_documents(_table(spark, sf_dir, "documents"))
+
+
+def spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every word that is used more than a few times, and the common word it is a variant of."""
+    return spelling.spelling_variants(_table(spark, sf_dir, "documents"))
+
+
+def infill_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How every document is rearranged to train infilling, with digests of the output and of the text rebuilt from it."""
+    made = infill.fill_in_middle(_table(spark, sf_dir, "documents"))
+    back = infill.restored(F.col("form"), F.col("output"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"))

@@ -80,31 +80,37 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int64), *arrays])))
 
 
+def _digests(sets: list[np.ndarray]) -> pa.StringArray:
+    return pa.array([xxhash.xxh3_128_hexdigest(s.tobytes()) if len(s) else None for s in sets], pa.string())
+
+
 def _summaries(docs: DataFrame, min_percent: int, shingle_words: int) -> DataFrame:
-    """Per row: ``doc_id``, ``row_key``, ``n_shingles``, the set's ``set_id``, its ``members`` that count, and ``parity``."""
+    """Per row: ``doc_id``, ``row_key``, ``n_shingles``, the set's ``digest``, its ``members`` that count, and ``parity``.
+
+    ``n_first`` of the members belong to the first part of the common order.
+    """
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(text.as_py(), shingle_words) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("row_key"), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([xxhash.xxh3_128_hexdigest(s.tobytes()) if len(s) else None for s in sets], pa.string()),
+                 pa.array([np.count_nonzero(s % SPREAD == 0) for s in sets], pa.int64()), _digests(sets),
                  _lists([_first_members(s, min_percent) for s in sets]), _lists([_parity(s) for s in sets])],
-                ["doc_id", "row_key", "n_shingles", "set_id", "members", "parity"])
+                ["doc_id", "row_key", "n_shingles", "n_first", "digest", "members", "parity"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(summarise, f"doc_id {kind}, row_key long, n_shingles long, set_id string, "
-                                      "members array<long>, parity array<long>")
+    return docs.mapInArrow(summarise, f"doc_id {kind}, row_key long, n_shingles long, n_first long, "
+                                      "digest string, members array<long>, parity array<long>")
 
 
 def _full_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``set_id`` and all ``shingles`` of every row's text."""
+    """``digest`` and all ``shingles`` of every row's text."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(text.as_py(), shingle_words) for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([xxhash.xxh3_128_hexdigest(s.tobytes()) for s in sets], pa.string()), _lists(sets)], ["set_id", "shingles"])
+            yield pa.RecordBatch.from_arrays([_digests(sets), _lists(sets)], ["digest", "shingles"])
 
-    return docs.select("text").mapInArrow(build, "set_id string, shingles array<long>")
+    return docs.select("text").mapInArrow(build, "digest string, shingles array<long>")
 
 
 def _prefixes(sets: DataFrame, min_percent: int) -> DataFrame:
@@ -113,16 +119,18 @@ def _prefixes(sets: DataFrame, min_percent: int) -> DataFrame:
     ``prefix`` lists (position, shingle). Shingles that no other set holds
     take up positions, but need no row; a set with none left links with no other.
     """
-    first = F.size(F.filter("members", lambda m: F.pmod(m, F.lit(SPREAD)) == 0))
-    rows = sets.select("set_id", "n_shingles", first.alias("n_first"), F.size("members").alias("n_members"),
-                       F.explode("members").alias("shingle"))
-    common = rows.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    # Counting the sets by id lets both sides of the join read one and the same shuffle.
+    rows = sets.select("set_id", F.explode("members").alias("shingle")).repartition("shingle")
+    common = rows.groupBy("shingle").agg(F.count("set_id").alias("holders")).where("holders > 1")
     whole, later = Window.partitionBy("set_id"), F.pmod("shingle", F.lit(SPREAD)) != 0
-    order = whole.orderBy(later, "holders", "shingle")
+    ranked = rows.join(common.withColumn("holders", F.col("holders").cast("int")), "shingle").select(
+        "set_id", "shingle", later.alias("later"), (F.row_number().over(whole.orderBy(later, "holders", "shingle")) - 1).alias("rank"),
+        F.count(F.when(~later, 1)).over(whole).alias("early_shared"), F.count(F.when(later, 1)).over(whole).alias("late_shared"))
     # Unshared shingles come before the shared ones of their part of the order.
-    unshared = (F.col("n_first") - F.count(F.when(~later, 1)).over(whole)
-                + F.when(later, F.col("n_members") - F.col("n_first") - F.count(F.when(later, 1)).over(whole)).otherwise(0))
-    placed = (rows.join(common, "shingle").withColumn("at", (F.row_number().over(order) - 1 + unshared).cast("int"))
+    unshared = (F.col("n_first") - F.col("early_shared")
+                + F.when(F.col("later"), F.col("n_members") - F.col("n_first") - F.col("late_shared")).otherwise(0))
+    placed = (ranked.join(sets.select("set_id", "n_shingles", "n_first", F.size("members").alias("n_members")), "set_id")
+              .withColumn("at", (F.col("rank") + unshared).cast("int"))
               .where(F.col("at") <= F.expr(f"n_shingles * {100 - min_percent} div 100")))
     return placed.groupBy("set_id", "n_shingles").agg(F.sort_array(F.collect_list(F.struct("at", "shingle"))).alias("prefix"))
 
@@ -140,7 +148,9 @@ def _links(pairs: DataFrame, sets: DataFrame, full: DataFrame, min_percent: int)
                                        F.col("parity").alias(f"parity_{side}")), side)
     total = F.col("n_a") + F.col("n_b")
     unlike = F.aggregate(F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
-    pairs = pairs.where((100 + min_percent) * unlike <= (100 - min_percent) * total).select("a", "b", total.alias("total"))
+    # The pairs left are few and short next to the sets; once written, their size is known when the join is planned.
+    pairs = cut_lineage(pairs.where((100 + min_percent) * unlike <= (100 - min_percent) * total)
+                        .select("a", "b", total.alias("total")), "set_pairs")
     for side in "ab":
         pairs = pairs.join(full.select(F.col("set_id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
     shared = F.size(F.array_intersect("set_a", "set_b"))
@@ -163,8 +173,11 @@ def _other_pairs(groups: DataFrame, members: DataFrame, min_percent: int) -> Dat
     """All pairs of sets that may link and that ``root`` does not yet put together."""
     parts = members.select("leader", "root").distinct()
     placed = groups.join(parts, "leader").select("leader", "root", "n_shingles", F.inline("prefix"))
-    roots = placed.select("shingle", "root").distinct()
-    apart = (roots.alias("x").join(roots.alias("y"), "shingle").where("x.root < y.root")
+    # The most favourable size and place of each root's groups: what fails here fails for all of them.
+    roots = placed.groupBy("shingle", "root").agg(F.min("n_shingles").alias("n_shingles"),
+                                                  F.min(F.col("at") - F.col("n_shingles")).alias("_left"))
+    roots = roots.select("shingle", "root", "n_shingles", (F.col("_left") + F.col("n_shingles")).alias("at"))
+    apart = (roots.alias("x").join(roots.alias("y"), "shingle").where("x.root < y.root").where(_may_link(min_percent, "x", "y"))
              .select("shingle", F.col("x.root").alias("root_a"), F.col("y.root").alias("root_b")))
     a, b = placed.withColumnRenamed("root", "root_a").alias("a"), placed.withColumnRenamed("root", "root_b").alias("b")
     near = (apart.join(a, ["shingle", "root_a"]).join(b, ["shingle", "root_b"]).where(_may_link(min_percent, "a", "b"))
@@ -186,16 +199,17 @@ def similar_documents(docs: DataFrame, min_percent: int = MIN_PERCENT, shingle_w
     other id has a null ``component_id``.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
-    rows = cut_lineage(_summaries(docs, min_percent, shingle_words), "shingles")
-    firsts = rows.where("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("first_id"), F.min_by(F.struct("row_key", "n_shingles", "members", "parity"), "row_key").alias("s"))
-    sets = cut_lineage(firsts.select("set_id", "first_id", "s.*"), "shingle_sets")
+    # Rows are numbered once, as they are written; a set goes by its first row.
+    rows = cut_lineage(_summaries(docs, min_percent, shingle_words).withColumn("set_id", F.monotonically_increasing_id()), "shingles")
+    firsts = cut_lineage(rows.where("digest is not null").groupBy("digest")
+                         .agg(F.min("set_id").alias("set_id"), F.min("doc_id").alias("first_id")), "shingle_sets")
+    sets = rows.join(firsts.select("set_id"), "set_id", "left_semi")
     prefixes = cut_lineage(_prefixes(sets, min_percent), "prefixes")
     groups = cut_lineage(prefixes.groupBy("n_shingles", "prefix").agg(F.min("set_id").alias("leader")), "prefix_groups")
     members = cut_lineage(prefixes.join(groups, ["n_shingles", "prefix"]).select("set_id", "leader"), "prefix_members")
-    wanted = sets.join(members, "set_id", "left_semi").select("row_key")
+    wanted = cut_lineage(sets.join(members, "set_id", "left_semi").select("set_id", "digest", "row_key"), "wanted_sets")
     texts = docs.join(wanted, "row_key", "left_semi").dropDuplicates(["row_key"])
-    full = cut_lineage(_full_sets(texts, shingle_words), "full_sets")
+    full = cut_lineage(_full_sets(texts, shingle_words).join(wanted, "digest").select("set_id", "shingles"), "full_sets")
 
     links = cut_lineage(_links(_likely_pairs(groups, members, min_percent), sets, full, min_percent), "links")
     roots = connected_components(links).withColumnRenamed("node", "set_id")
@@ -204,8 +218,8 @@ def similar_documents(docs: DataFrame, min_percent: int = MIN_PERCENT, shingle_w
     if not more.isEmpty():
         roots = connected_components(links.unionByName(more)).withColumnRenamed("node", "set_id")
 
-    rooted = sets.select("set_id", "first_id").join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    rooted = firsts.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    found = rooted.join(smallest, "root").select("set_id", "component_id")
-    return rows.select("doc_id", "n_shingles", "set_id").join(found, "set_id", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+    found = rooted.join(smallest, "root").select("digest", "component_id")
+    return rows.select("doc_id", "n_shingles", "digest").join(found, "digest", "left").select(
+        "doc_id", "n_shingles", F.when(F.col("digest").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seatwise.functions import sql_functions
-from seatwise.operators import (audits, availability, cards, fees, forecast, ledger, offerings,
-                                outlook, outreach, packages, retention, revenue, staff)
+from seatwise.operators import (audits, availability, cancellations, cards, fees, forecast, gaps, ledger, offerings,
+                                outlook, outreach, packages, retention, revenue, seating, staff)
 from seatwise.plans import jobs, nightly, quality
 from seatwise.session import work_dir
 from seatwise.sources import ingest
@@ -319,3 +319,16 @@ def fee_restatement(spark: SparkSession, path: str) -> DataFrame:
 
 def repair_timetable(spark: SparkSession, path: str) -> DataFrame:
     return jobs.repair_timetable(_t(spark, path), work_dir(spark, "repair_timetable"))
+
+
+# Planning with what is booked
+def match_cancellations(spark: SparkSession, path: str) -> DataFrame:
+    return cancellations.match_cancellations(_t(spark, path))
+
+
+def free_gaps(spark: SparkSession, path: str) -> DataFrame:
+    return gaps.free_gaps(_t(spark, path))
+
+
+def allocate_seats(spark: SparkSession, path: str) -> DataFrame:
+    return seating.allocate_seats(_t(spark, path))

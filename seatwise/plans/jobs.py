@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from seatwise.functions.calendar import as_date, month_start
 from seatwise.functions.policy import DEFAULT_AS_OF, DEFAULT_PAY_DATE
-from seatwise.operators import customers, offerings, packages, repair, staff
-from seatwise.sources.sinks import keyed_delete, write_and_read, write_table
+from seatwise.operators import cover, customers, offerings, packages, repair, staff
+from seatwise.operators.ledger import SESSION_KEY
+from seatwise.sources.sinks import keyed_delete, keyed_update, write_and_read, write_table
 from seatwise.sources.tables import Tables
 
 
@@ -62,6 +63,17 @@ def repair_timetable(t: Tables, out: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return repairs
 
 
+def cover_departures(t: Tables, leavers: DataFrame, out: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Hand the later sessions of ``leavers`` to colleagues, and return one row per such session.
+
+    Writes the new ``<out>/sessions.parquet``; sessions that nobody can take over keep their instructor.
+    """
+    covered = write_and_read(cover.cover_departures(t, leavers, as_of), f"{out}/covered")
+    changes = covered.where("new_eid is not null").select(*SESSION_KEY, F.col("new_eid").alias("eid"))
+    write_table(keyed_update(t.sessions, changes, SESSION_KEY, ["eid"]), f"{out}/sessions.parquet")
+    return covered
+
+
 def pay_salary(t: Tables, slips: str, as_of=DEFAULT_PAY_DATE) -> DataFrame:
     """Compute the month's pay and write its slips.
 

@@ -312,7 +312,7 @@ def audit_session_instructor(t: Tables) -> DataFrame:
     return _rules(j, checks, [*SESSION_KEY, "eid"]).distinct()
 
 
-def _end_of_day_totals(ledger: DataFrame, group: list[str]) -> DataFrame:
+def end_of_day_totals(ledger: DataFrame, group: list[str]) -> DataFrame:
     """Running net per group taken at the end of each date with activity."""
     daily = ledger.groupBy(*group, "date").agg(F.sum("delta").alias("_day"))
     upto = Window.partitionBy(*group).orderBy("date").rowsBetween(
@@ -322,7 +322,7 @@ def _end_of_day_totals(ledger: DataFrame, group: list[str]) -> DataFrame:
 
 def audit_duplicate_enrolment(t: Tables) -> DataFrame:
     """Customers who at some day's end held more than one booking of a course."""
-    totals = _end_of_day_totals(booking_ledger(t), ["cust_id", "course_id"])
+    totals = end_of_day_totals(booking_ledger(t), ["cust_id", "course_id"])
     return (totals.groupBy("cust_id", "course_id")
             .agg(F.min(F.when(F.col("net") > 1, F.col("date"))).alias("first_date"),
                  F.max("net").cast("bigint").alias("max_net"))
@@ -331,7 +331,7 @@ def audit_duplicate_enrolment(t: Tables) -> DataFrame:
 
 def audit_overbooking(t: Tables) -> DataFrame:
     """Sessions whose end-of-day enrolment exceeded their room's capacity."""
-    totals = _end_of_day_totals(booking_ledger(t), SESSION_KEY)
+    totals = end_of_day_totals(booking_ledger(t), SESSION_KEY)
     rooms = (t.sessions.select(*SESSION_KEY, "rid").dropDuplicates(SESSION_KEY)
              .join(t.rooms.select("rid", F.col("seating_capacity").alias("capacity")), "rid"))
     return (totals.join(rooms, SESSION_KEY)

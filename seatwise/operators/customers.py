@@ -13,7 +13,7 @@ WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0         "
 PERSON = ["name", "email", "address"]
 
 
-def _spelled_alike(text: str) -> Column:
+def spelled_alike(text: str) -> Column:
     return F.upper(F.btrim(F.col(text), F.lit(WHITE_SPACE)))
 
 
@@ -24,7 +24,7 @@ def duplicate_customers(t: Tables) -> DataFrame:
     case and blanks around them; the smallest id is kept. Rows without an
     email, or with a null name or address, match nobody.
     """
-    rows = (t.customers.select("cust_id", *[_spelled_alike(c).alias(c) for c in PERSON])
+    rows = (t.customers.select("cust_id", *[spelled_alike(c).alias(c) for c in PERSON])
             .where("email <> '' and name is not null and address is not null"))
     kept = (rows.groupBy(*PERSON).agg(F.min("cust_id").alias("kept_cust_id"), F.count(F.lit(1)).alias("n"))
             .where("n > 1").drop("n"))

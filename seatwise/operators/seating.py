@@ -29,23 +29,23 @@ def stable_seats(wishes: DataFrame, seats: DataFrame) -> DataFrame:
     """
     most = seats.agg(F.max("seats")).first()[0] or 0
     open_wishes = cut_lineage(wishes.join(seats.where("seats > 0"), "place"), "wishes")
+    nth = F.row_number().over(Window.partitionBy("place").orderBy("standing"))
     limits = None
     while True:
         left = open_wishes
         if limits is not None:
-            left = left.join(limits, "place", "left").where("last is null or standing <= last").drop("last")
+            left = left.join(limits.select("place", "last"), "place", "left").where("last is null or standing <= last")
         best = left.groupBy("seeker").agg(F.min_by(F.struct("place", "standing", "seats"), "choice").alias("w")).select("seeker", "w.*")
-        best = cut_lineage(best, "applications")
-        crowded = best.groupBy("place").agg(F.count("*").alias("asking"), F.max("seats").alias("room")).where("asking > room")
-        if crowded.isEmpty():
-            return best.select("seeker", "place")
         # The fixed bound lets every task drop all but its own best applicants before the shuffle.
-        nth = F.row_number().over(Window.partitionBy("place").orderBy("standing"))
-        last = (best.join(crowded.select("place"), "place", "left_semi").withColumn("nth", nth).where(F.col("nth") <= most)
-                .where("nth = seats").select("place", F.col("standing").alias("last")))
+        ranked = best.withColumn("nth", nth).where(F.col("nth") <= most + 1)
+        full = ranked.groupBy("place").agg(F.max(F.when(F.col("nth") == F.col("seats"), F.col("standing"))).alias("last"),
+                                           F.max(F.col("nth") > F.col("seats")).alias("turned_away")).where("turned_away")
         if limits is not None:
-            last = last.unionByName(limits.join(last, "place", "left_anti"))
-        limits = cut_lineage(last, "limits")
+            full = (full.unionByName(limits.withColumn("turned_away", F.lit(False))).groupBy("place")
+                    .agg(F.min("last").alias("last"), F.max("turned_away").alias("turned_away")))
+        limits = cut_lineage(full, "limits")
+        if limits.where("turned_away").isEmpty():
+            return best.select("seeker", "place")
 
 
 def allocate_seats(t: Tables, as_of=DEFAULT_AS_OF, share: float = 0.5) -> DataFrame:

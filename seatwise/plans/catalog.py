@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seatwise.functions import sql_functions
-from seatwise.operators import (audits, availability, cancellations, cards, fees, forecast, gaps, ledger, offerings,
-                                outlook, outreach, packages, retention, revenue, seating, staff)
+from seatwise.operators import (audits, availability, cancellations, cards, fee_cube as cube, fees, forecast, gaps,
+                                ledger, offerings, outlook, outreach, packages, paths, retention, revenue, room_stock,
+                                seating, staff)
 from seatwise.plans import jobs, nightly, quality
 from seatwise.session import work_dir
 from seatwise.sources import ingest
@@ -332,3 +333,15 @@ def free_gaps(spark: SparkSession, path: str) -> DataFrame:
 
 def allocate_seats(spark: SparkSession, path: str) -> DataFrame:
     return seating.allocate_seats(_t(spark, path))
+
+
+def rooms_needed(spark: SparkSession, path: str) -> DataFrame:
+    return room_stock.rooms_needed(_t(spark, path))
+
+
+def fee_cube(spark: SparkSession, path: str) -> DataFrame:
+    return cube.fee_cube(_t(spark, path))
+
+
+def course_paths(spark: SparkSession, path: str) -> DataFrame:
+    return paths.course_paths(_t(spark, path))

@@ -7,12 +7,16 @@ the plan.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.functions.calendar import as_date, month_start
 from seatwise.functions.policy import DEFAULT_AS_OF, DEFAULT_PAY_DATE
-from seatwise.operators import cover, customers, offerings, packages, repair, staff
+from seatwise.operators import cover, customers, offerings, packages, repair, rollup_changes, staff
+from seatwise.operators.history import extend_history
 from seatwise.operators.ledger import SESSION_KEY
 from seatwise.sources.sinks import keyed_delete, keyed_update, write_and_read, write_table
 from seatwise.sources.tables import Tables
@@ -74,6 +78,30 @@ def cover_departures(t: Tables, leavers: DataFrame, out: str, as_of=DEFAULT_AS_O
     return covered
 
 
+def keep_room_history(versions: Iterable[tuple[object, DataFrame]], out: str) -> DataFrame:
+    """Build the dated room history from versions of ``sessions``, each with the date it holds from, oldest first.
+
+    Every version writes the history as extended by it to ``<out>/room_history/<date>``.
+    """
+    history = None
+    for since, sessions in versions:
+        history = write_and_read(extend_history(history, sessions, since), f"{out}/room_history/{as_date(since).isoformat()}")
+    return history
+
+
+def incremental_rollups(stored: dict[str, DataFrame], old: Tables, new: Tables, out: str) -> DataFrame:
+    """Bring stored totals of the ``old`` tables up to the ``new`` ones, and return the rows that changed.
+
+    Writes every total of ``stored`` to ``<out>/<total>``; only the keys that a change touches are computed.
+    """
+    changes = []
+    for name, refresh in rollup_changes.touched_totals(old, new).items():
+        refresh = refresh._replace(rows=write_and_read(refresh.rows, f"{out}/touched/{name}"))
+        write_table(rollup_changes.updated_total(stored[name], refresh), f"{out}/{name}")
+        changes.append(rollup_changes.total_changes(name, stored[name], refresh))
+    return write_and_read(reduce(DataFrame.unionByName, changes), f"{out}/changes")
+
+
 def pay_salary(t: Tables, slips: str, as_of=DEFAULT_PAY_DATE) -> DataFrame:
     """Compute the month's pay and write its slips.
 

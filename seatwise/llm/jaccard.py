@@ -1,12 +1,14 @@
 """Documents that share nearly all of their word shingles: an exact grouped prefix join.
 
 Two sets that overlap enough must share one of their first few members, once
-all sets are sorted in one common order. The order starts with a fifth of all
-shingles, picked by their hash, so that only these have to be counted over the
-corpus; among them, rare ones come first. Sets of equal size whose first
-members are the same form a group. Groups are compared before their members
-are, and only what passes the filters on size and position is looked at word
-for word.
+all sets are sorted in one common order, in which rare shingles come first.
+This is asked twice. At first the order starts with a fifth of all shingles,
+picked by their hash, so that only these have to be counted over the corpus.
+Most sets turn out to share none of their first members with any other, and
+are done. The others are sorted again by all of their shingles. Sets of equal
+size whose first members are then the same form a group. Groups are compared
+before their members are, and only what passes the filters on size and
+position is looked at word for word.
 
 A large family of near copies would still give every pair of its members. So
 each group is first compared with one other group for every shingle, the one
@@ -113,16 +115,17 @@ def _full_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.select("text").mapInArrow(build, "digest string, shingles array<long>")
 
 
-def _prefixes(sets: DataFrame, min_percent: int) -> DataFrame:
+def _prefixes(sets: DataFrame, min_percent: int, spread: int) -> DataFrame:
     """The first members of every set that other sets hold too: ``set_id``, ``n_shingles``, ``prefix``.
 
     ``prefix`` lists (position, shingle). Shingles that no other set holds
     take up positions, but need no row; a set with none left links with no other.
+    The order starts with one shingle in ``spread``, ``n_first`` of each set.
     """
     # Counting the sets by id lets both sides of the join read one and the same shuffle.
     rows = sets.select("set_id", F.explode("members").alias("shingle")).repartition("shingle")
     common = rows.groupBy("shingle").agg(F.count("set_id").alias("holders")).where("holders > 1")
-    whole, later = Window.partitionBy("set_id"), F.pmod("shingle", F.lit(SPREAD)) != 0
+    whole, later = Window.partitionBy("set_id"), F.pmod("shingle", F.lit(spread)) != 0
     ranked = rows.join(common.withColumn("holders", F.col("holders").cast("int")), "shingle").select(
         "set_id", "shingle", later.alias("later"), (F.row_number().over(whole.orderBy(later, "holders", "shingle")) - 1).alias("rank"),
         F.count(F.when(~later, 1)).over(whole).alias("early_shared"), F.count(F.when(later, 1)).over(whole).alias("late_shared"))
@@ -204,13 +207,16 @@ def similar_documents(docs: DataFrame, min_percent: int = MIN_PERCENT, shingle_w
     firsts = cut_lineage(rows.where("digest is not null").groupBy("digest")
                          .agg(F.min("set_id").alias("set_id"), F.min("doc_id").alias("first_id")), "shingle_sets")
     sets = rows.join(firsts.select("set_id"), "set_id", "left_semi")
-    prefixes = cut_lineage(_prefixes(sets, min_percent), "prefixes")
-    groups = cut_lineage(prefixes.groupBy("n_shingles", "prefix").agg(F.min("set_id").alias("leader")), "prefix_groups")
-    members = cut_lineage(prefixes.join(groups, ["n_shingles", "prefix"]).select("set_id", "leader"), "prefix_members")
-    wanted = cut_lineage(sets.join(members, "set_id", "left_semi").select("set_id", "digest", "row_key"), "wanted_sets")
+    coarse = _prefixes(sets, min_percent, SPREAD).select("set_id")
+    wanted = cut_lineage(sets.join(coarse, "set_id", "left_semi").select("set_id", "digest", "row_key"), "wanted_sets")
     texts = docs.join(wanted, "row_key", "left_semi").dropDuplicates(["row_key"])
     full = cut_lineage(_full_sets(texts, shingle_words).join(wanted, "digest").select("set_id", "shingles"), "full_sets")
 
+    size = F.size("shingles").cast("long")
+    prefixes = cut_lineage(_prefixes(full.select("set_id", size.alias("n_shingles"), size.alias("n_first"), F.col("shingles").alias("members")),
+                                     min_percent, 1), "prefixes")
+    groups = cut_lineage(prefixes.groupBy("n_shingles", "prefix").agg(F.min("set_id").alias("leader")), "prefix_groups")
+    members = cut_lineage(prefixes.join(groups, ["n_shingles", "prefix"]).select("set_id", "leader"), "prefix_members")
     links = cut_lineage(_links(_likely_pairs(groups, members, min_percent), sets, full, min_percent), "links")
     roots = connected_components(links).withColumnRenamed("node", "set_id")
     members = cut_lineage(members.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id")), "prefix_members")

@@ -89,8 +89,9 @@ def fill_in_middle(docs: DataFrame, seed: int = SEED, by_word: bool = True) -> D
     """One row per document: ``doc_id``, ``n``, ``form``, ``prefix_chars``, ``middle_chars``, ``output``.
 
     A text is cut at two places between its ``n`` units, words or, without
-    ``by_word``, characters; they are drawn from ``seed`` and ``doc_id``. ``form`` is ``psm`` (prefix, suffix, middle), ``spm`` (suffix,
-    prefix, middle) or, with the text unchanged and no lengths, ``plain``.
+    ``by_word``, characters; they are drawn from ``seed`` and ``doc_id``.
+    ``form`` is ``psm`` (prefix, suffix, middle), ``spm`` (suffix, prefix,
+    middle) or, with the text unchanged and no lengths, ``plain``.
     Empty texts and texts that hold one of the marks stay plain, so every
     output can be undone; a null text is empty. Repeated rows stay, and other
     columns do not matter.

@@ -154,6 +154,8 @@ def _links(pairs: DataFrame, sets: DataFrame, full: DataFrame, min_percent: int)
     # The pairs left are few and short next to the sets; once written, their size is known when the join is planned.
     pairs = cut_lineage(pairs.where((100 + min_percent) * unlike <= (100 - min_percent) * total)
                         .select("a", "b", total.alias("total")), "set_pairs")
+    met = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct()
+    full = full.join(met, "set_id", "left_semi")
     for side in "ab":
         pairs = pairs.join(full.select(F.col("set_id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
     shared = F.size(F.array_intersect("set_a", "set_b"))
@@ -173,7 +175,7 @@ def _likely_pairs(groups: DataFrame, members: DataFrame, min_percent: int) -> Da
 
 
 def _other_pairs(groups: DataFrame, members: DataFrame, min_percent: int) -> DataFrame:
-    """All pairs of sets that may link and that ``root`` does not yet put together."""
+    """All pairs of the given sets that may link and that ``root`` does not yet put together."""
     parts = members.select("leader", "root").distinct()
     placed = groups.join(parts, "leader").select("leader", "root", "n_shingles", F.inline("prefix"))
     # The most favourable size and place of each root's groups: what fails here fails for all of them.
@@ -218,11 +220,16 @@ def similar_documents(docs: DataFrame, min_percent: int = MIN_PERCENT, shingle_w
     groups = cut_lineage(prefixes.groupBy("n_shingles", "prefix").agg(F.min("set_id").alias("leader")), "prefix_groups")
     members = cut_lineage(prefixes.join(groups, ["n_shingles", "prefix"]).select("set_id", "leader"), "prefix_members")
     links = cut_lineage(_links(_likely_pairs(groups, members, min_percent), sets, full, min_percent), "links")
-    roots = connected_components(links).withColumnRenamed("node", "set_id")
-    members = cut_lineage(members.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id")), "prefix_members")
-    more = cut_lineage(_links(_other_pairs(groups, members, min_percent), sets, full, min_percent), "links")
+    # First one set for each group and root, then whatever these leave apart.
+    for every_set in (False, True):
+        roots = connected_components(links).withColumnRenamed("node", "set_id")
+        apart = cut_lineage(members.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id")), "prefix_members")
+        if not every_set:
+            apart = apart.groupBy("leader", "root").agg(F.min("set_id").alias("set_id"))
+        more = cut_lineage(_links(_other_pairs(groups, apart, min_percent), sets, full, min_percent), "links")
+        links = links.unionByName(more)
     if not more.isEmpty():
-        roots = connected_components(links.unionByName(more)).withColumnRenamed("node", "set_id")
+        roots = connected_components(links).withColumnRenamed("node", "set_id")
 
     rooted = firsts.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))

@@ -24,7 +24,8 @@ def changed(t, name):
         other = df.where("course_id % 4 <> 0 or sid <> 2").withColumn("date", F.when(F.col("course_id") % 5 == 1, F.date_add("date", 30)).otherwise(F.col("date")))
         return t.with_table(name, other.unionByName(df.where("sid = 1 and course_id % 3 = 0").withColumn("sid", F.lit(99))))
     if name == "credit_cards":
-        return t.with_table(name, df.withColumn("cust_id", F.when(F.col("cust_id") % 50 == 1, F.col("cust_id") + 1).otherwise(F.col("cust_id"))))
+        owner = F.when(F.col("cust_id") % 10 == 5, F.lit(None)).when(F.col("cust_id") % 3 == 1, F.col("cust_id") + 1).otherwise(F.col("cust_id"))
+        return t.with_table(name, df.withColumn("cust_id", owner))
     if name == "buys":
         return t.with_table(name, df.where("package_id % 7 <> 0"))
     column = {"rooms": "seating_capacity", "course_packages": "num_free_registrations"}[name]

@@ -50,8 +50,9 @@ def preference_examples(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     Both tables have ``conv_id``, ``turn``, ``role`` and ``text``. Columns of
     the result: ``conv_id``, ``shared_turns``, ``prompt``, ``chosen``,
     ``chosen_trained``, ``rejected``, ``rejected_trained`` (spans in
-    characters of the completion beside them) and ``usable``: both sides
-    differ and each has something to train on. Exact repeats of a turn count
+    characters of the completion beside them) and ``usable``: after the shared
+    turns each side goes on with an assistant turn, so both answer the same
+    prompt. Exact repeats of a turn count
     once; several turns with one number follow each other by role and text. An
     id that only one table has, or null, gives no pair. A conversation is one
     example and so has to fit into a task.
@@ -70,7 +71,8 @@ def preference_examples(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     rest = lambda side: F.slice(side, F.col("shared") + 1, F.greatest(F.size(side) - F.col("shared"), F.lit(0)))
     out = pairs.select("conv_id", F.col("shared").alias("shared_turns"), F.slice("a", 1, F.col("shared")).alias("p"),
                        rest("a").alias("a"), rest("b").alias("b"))
-    out = out.select("conv_id", "shared_turns", _render(F.col("p")).alias("prompt"),
-                     _render(F.col("a")).alias("chosen"), _trained(F.col("a")).alias("chosen_trained"),
-                     _render(F.col("b")).alias("rejected"), _trained(F.col("b")).alias("rejected_trained"))
-    return out.withColumn("usable", (F.size("chosen_trained") > 0) & (F.size("rejected_trained") > 0))
+    answers = lambda side: F.coalesce(F.get(side, F.lit(0))["role"] == TRAINED_ROLE, F.lit(False))
+    return out.select("conv_id", "shared_turns", _render(F.col("p")).alias("prompt"),
+                      _render(F.col("a")).alias("chosen"), _trained(F.col("a")).alias("chosen_trained"),
+                      _render(F.col("b")).alias("rejected"), _trained(F.col("b")).alias("rejected_trained"),
+                      (answers("a") & answers("b")).alias("usable"))

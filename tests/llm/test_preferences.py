@@ -22,6 +22,13 @@ def test_prompt_is_the_longest_common_start(spark):
     assert trained(r.rejected, r.rejected_trained) == ["A lake.<|end|>\n", "The Ebro.<|end|>\n"]
 
 
+def test_pairs_that_split_before_the_answer_are_not_usable(spark):
+    chosen = [(1, 0, "user", "Name a river"), (1, 1, "assistant", "The Rhine."), (2, 0, "user", "Hi"), (2, 1, "assistant", "Hello.")]
+    rejected = [(1, 0, "user", "Name a hill"), (1, 1, "assistant", "A lake."), (2, 0, "user", "Hi"), (2, 1, "user", "Hey"), (2, 2, "assistant", "What?")]
+    rows = examples(spark, chosen, rejected)
+    assert [(rows[i].shared_turns, rows[i].usable) for i in (1, 2)] == [(0, False), (1, False)]
+
+
 def test_equal_prefix_one_sided_and_odd_rows(spark):
     chosen = [(1, 0, "user", "a"), (1, 1, "assistant", "b"), (2, 0, "user", "x"), (3, 0, None, None), (3, 0, None, None),
               (3, 1, "assistant", ""), (None, 0, "user", "lost"), (4, None, "user", "<|assistant|>\nfake"), (5, 0, "user", "solo")]

@@ -2,9 +2,10 @@
 
 Two kinds of evidence are combined: fixed phrases, wherever their words stand
 in a row, and an exact set-similarity join of text blocks with notice
-templates. A block is a line, or a run of words a little longer than the
-template wherever it stands, so a notice may be wrapped. A block matches a
-template if it holds at least a given share of the template's distinct words.
+templates. A block is a run of words a little longer than the template,
+wherever it stands, so a notice may be wrapped, but words that are spread over
+a long line are no notice. A block matches a template if it holds at least a
+given share of the template's distinct words.
 Words are ordered by their document frequency, rarest first; since a match must
 share one of the first few words of that order, documents are joined on those
 only, and position bounds the overlap that is still possible before it is
@@ -76,20 +77,16 @@ def run_length(template: str) -> int:
 
 
 def _blocks(text: Column, template: Column, run: Column) -> Column:
-    """``line`` and ``held``, the number of template words, of every line and every run that starts with such a word."""
-    held = lambda words: F.size(F.array_intersect(words, template)).alias("held")
-
+    """``line`` and ``held``, the number of template words, of every run that starts with such a word."""
     def runs(words: Column) -> Column:
         starts = F.filter(F.transform(words, lambda w, i: F.struct(w["word"].alias("word"), w["line"].alias("line"), i.alias("at"))),
                           lambda s: F.array_contains(template, s["word"]))
-        return F.transform(starts, lambda s: F.struct(s["line"].alias("line"), held(F.slice(words, s["at"] + 1, run)["word"])))
-
-    def both(lines: Column) -> Column:
-        placed = F.flatten(F.transform(lines, lambda words, i: F.transform(
-            words, lambda w: F.struct(w.alias("word"), i.alias("line")))))
-        return F.concat(F.transform(lines, lambda words, i: F.struct(i.alias("line"), held(words))), let(placed, runs))
+        return F.transform(starts, lambda s: F.struct(s["line"].alias("line"), F.size(F.array_intersect(
+            F.slice(words, s["at"] + 1, run)["word"], template)).alias("held")))
 
-    return let(F.transform(F.split(text, "\n"), lambda line: plain_words(line)), both)
+    placed = F.flatten(F.transform(F.split(text, "\n"), lambda line, i: F.transform(
+        plain_words(line), lambda w: F.struct(w.alias("word"), i.alias("line")))))
+    return let(placed, runs)
 
 
 def matching_blocks(docs: DataFrame, templates: dict[str, str] | None = None,

@@ -1,4 +1,4 @@
-"""License phrases and template containment against a plain search over all lines and runs of words."""
+"""License phrases and template containment against a plain search over all runs of words."""
 
 import re
 
@@ -19,10 +19,9 @@ def plain(text):
         p = phrase.split()
         places += [(i, label) for i in range(len(own) - len(p) + 1) if own[i:i + len(p)] == p]
     found, best = set(), 0.0
-    lines = [set(words(line)) for line in (text or "").split("\n")]
     for label, template in licenses.TEMPLATES.items():
         t, n = set(template.split()), licenses.run_length(template)
-        for held in lines + [set(own[i:i + n]) for i in range(len(own))]:
+        for held in [set(own[i:i + n]) for i in range(len(own))]:
             share = len(held & t) / len(t)
             if share >= licenses.CONTAINMENT:
                 found.add(label)
@@ -55,6 +54,14 @@ in the Software without restriction"""
     assert got == {0: ("mit-grant", 1.0), 1: ("bsd", 1.0), 2: ("bsd,mit-grant", 1.0), 3: ("", 0.0)}
 
 
+def test_words_spread_over_a_long_line_are_no_notice(spark):
+    texts = ["We thank all readers. Their rights matter to us. The back room is reserved for members.",
+             "Photos by the staff. All rights reserved. Call us for prints, seats are reserved at all times.",
+             " ".join(f"{w} and so on" for w in licenses.TEMPLATES["bsd"].split()), "All rights are reserved"]
+    got = {r.doc_id: (r.labels, r.score) for r in licenses.scan_licenses(documents(spark, texts)).collect()}
+    assert got == {0: ("", 0.0), 1: ("all-rights-reserved", 1.0), 2: ("", 0.0), 3: ("all-rights-reserved", 1.0)}
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["mit license"])
     assert licenses.scan_licenses(docs.limit(0)).count() == 0

@@ -15,20 +15,26 @@ from seatwise.llm.text import let, plain_words
 from seatwise.session import cut_lineage
 
 WINDOW_WORDS = 10
-# Windows whose hashes are sent to every executor (some 100 bytes each); a
-# larger benchmark is joined by a shuffle instead, with the same result.
+# Windows whose hashes are sent to every executor (some 100 bytes each). The
+# word positions of a larger benchmark's join are shuffled instead, as hashes
+# without their text, with the same result.
 MAX_BROADCAST_WINDOWS = 1_000_000
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
-def _windows(words: Column, size: int, of) -> Column:
-    """``of(words, start)`` for the start of every window of ``size`` words, in order."""
-    return F.when(F.size(words) >= size,
-                  F.transform(F.sequence(F.lit(0), F.size(words) - size), lambda i: of(words, i)))
+def _places(words: Column, sizes: list[int]) -> Column:
+    """``first`` (from 0) and ``key``, a hash, of every run of words with one of the sizes."""
+    def of(size: int) -> Column:
+        return F.when(F.size(words) >= size, F.transform(
+            F.sequence(F.lit(0), F.size(words) - size),
+            lambda i: F.struct(i.alias("first"), F.xxhash64(F.slice(words, i + 1, size)).alias("key"))))
 
+    return F.flatten(F.array_compact(F.array(*[of(size) for size in sizes])))
 
-def _hash(size: int):
-    return lambda words, i: F.xxhash64(*[F.get(words, i + k if k else i) for k in range(size)])
+
+def _stands(words: Column, place: Column) -> Column:
+    """Whether the window of ``place`` is what the words say there."""
+    return F.array_join(F.slice(words, place["first"] + 1, place["size"]), " ") == place["window"]
 
 
 def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -54,18 +60,24 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window_words: int = WI
     """
     windows = cut_lineage(benchmark_windows(benchmark, window_words), "windows")
     sizes = {r["size"]: r["count"] for r in windows.groupBy("size").count().collect()}
-    small = sum(sizes.values()) <= MAX_BROADCAST_WINDOWS
+    keys = windows.select("*", F.xxhash64(F.split("window", " ")).alias("key"))
     words = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), plain_words(F.col("text")).alias("words"))
-    hits = None
-    for size in sorted(sizes) or [window_words]:
-        keys = windows.where(F.col("size") == size).select(
-            "window", "items", F.xxhash64(*[F.get(F.split("window", " "), F.lit(k)) for k in range(size)]).alias("key"))
-        places = words.select("doc_id", "text_hash", "words", F.posexplode(
-            let(F.col("words"), lambda w: _windows(w, size, _hash(size)))).alias("first", "key"))
-        found = (places.join(F.broadcast(keys) if small else keys, "key")
-                 .where(F.array_join(F.slice("words", F.col("first") + 1, size), " ") == F.col("window"))
-                 .select("doc_id", "text_hash", "first", (F.col("first") + size - 1).alias("last"), "items"))
-        hits = found if hits is None else hits.unionByName(found)
+    places = words.select("*", F.explode(let(
+        F.col("words"), lambda w: _places(w, sorted(sizes) or [window_words]))).alias("at")).select("*", "at.*")
+    place = F.struct("first", "size", "window", "items").alias("place")
+    if sum(sizes.values()) <= MAX_BROADCAST_WINDOWS:
+        found = (places.join(F.broadcast(keys), "key").select("doc_id", "text_hash", "words", place)
+                 .where(_stands(F.col("words"), F.col("place"))))
+    else:
+        # Only the documents with a hit are looked up again, once each, to compare the words.
+        likely = (places.select("doc_id", "text_hash", "first", "key").join(keys, "key")
+                  .groupBy(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash"))
+                  .agg(F.collect_set(place).alias("places")))
+        found = (words.join(likely, F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.col("text_hash") == F.col("hit_hash")))
+                 .select("doc_id", "text_hash", F.explode(let(F.col("words"), lambda w: F.filter(
+                     "places", lambda p: _stands(w, p)))).alias("place")))
+    hits = found.select("doc_id", "text_hash", F.col("place.first").alias("first"),
+                        (F.col("place.first") + F.col("place.size") - 1).alias("last"), F.col("place.items").alias("items"))
     grouped = hits.groupBy("doc_id", "text_hash").agg(
         F.sort_array(F.collect_set(F.struct("first", "last"))).alias("places"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))

@@ -1,16 +1,21 @@
 """Quality rules whose cutoffs are chosen so that few good documents are lost.
 
 Every rule compares one share of a text (symbols, capitals, repeats) with a
-cutoff. For each stratum the strictest cutoff is taken whose false rejections
-among documents labelled good prove, by an exact binomial test, that the true
-rate is below the allowed risk. The significance level is divided by the
-number of tests over all strata, rules and cutoffs, so the guarantee holds for
-all choices together.
+cutoff. The cutoffs of all rules form sets, ordered from loose to strict before
+any label is seen. In each stratum the sets are tested in that order, on the
+documents labelled good: an exact binomial test has to prove that the rules
+together reject fewer of them than the allowed risk. Testing stops at the first
+set that fails, and the last one that passed is used. In a fixed order a wrong
+choice needs the first set that is truly too strict to pass, so each stratum
+may use its whole share of the significance level for every test, and the
+guarantee holds for all strata together.
 """
 
 from __future__ import annotations
 
 import string
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,13 +30,13 @@ WINDOW_WORDS = 3
 # Good documents that all rules together may reject, and the chance to exceed that.
 MAX_FALSE_REJECTION = 0.02
 ERROR_LEVEL = 0.05
-# For each rule the cutoffs to test; a document is rejected above the chosen one.
+# For each rule its cutoff in every set, from loose to strict; a document is rejected above it.
 CUTOFFS = {
-    "symbol_share": (0.02, 0.05, 0.1, 0.2, 0.3),
-    "exclamation_share": (0.1, 0.25, 0.5, 0.75),
-    "capital_share": (0.2, 0.35, 0.5, 0.7, 0.9),
-    "repeat_share": (0.1, 0.2, 0.3, 0.4),
-    "dup_line_share": (0.1, 0.25, 0.5, 0.75),
+    "symbol_share": (0.3, 0.2, 0.1, 0.05, 0.02),
+    "exclamation_share": (0.75, 0.5, 0.35, 0.25, 0.1),
+    "capital_share": (0.9, 0.7, 0.5, 0.35, 0.2),
+    "repeat_share": (0.45, 0.4, 0.3, 0.2, 0.1),
+    "dup_line_share": (0.75, 0.5, 0.35, 0.25, 0.1),
 }
 
 
@@ -84,6 +89,12 @@ def _shares() -> dict[str, Column]:
             "dup_line_share": of("n_dup_lines", "n_lines")}
 
 
+def _rejected(cutoff, rules) -> Column:
+    """Whether one of the ``rules`` has a share above ``cutoff(rule)``; a null cutoff rejects nothing."""
+    shares = _shares()
+    return reduce(or_, [F.coalesce(shares[rule] > cutoff(rule), F.lit(False)) for rule in rules])
+
+
 def binomial_tail(hits: Column, total: Column, rate: float) -> Column:
     """The chance of at most ``hits`` in ``total`` draws at ``rate``; 1 if ``hits`` is not below the mean.
 
@@ -100,24 +111,23 @@ def binomial_tail(hits: Column, total: Column, rate: float) -> Column:
 
 def choose_cutoffs(labelled: DataFrame, cutoffs: dict[str, tuple[float, ...]] | None = None,
                    max_false_rejection: float = MAX_FALSE_REJECTION, error_level: float = ERROR_LEVEL) -> DataFrame:
-    """The strictest proven cutoff per stratum and rule: ``stratum``, ``rule``, ``cutoff``.
+    """The strictest proven set of cutoffs per stratum: ``stratum``, ``cutoffs`` (by rule).
 
     ``labelled`` has ``stratum``, the columns of :func:`text_counts` and
-    ``good`` (boolean; null or false rows do not matter). A rule without a
-    proven cutoff has no row and rejects nothing in that stratum.
+    ``good`` (boolean; null or false rows do not matter). ``cutoffs`` lists as
+    many values for each rule, none stricter than the next. A stratum in which
+    not even the loosest set is proven has null and loses nothing; with the
+    default risk some 200 good documents prove a set that rejects none of them.
     """
     cutoffs = cutoffs or CUTOFFS
-    shares = _shares()
-    tests = F.array(*[F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("cutoff"),
-                               (shares[rule] > c).cast("long").alias("lost"))
-                      for rule, values in cutoffs.items() for c in values])
-    counts = (labelled.where("good").select("stratum", F.explode(tests).alias("t"))
-              .groupBy("stratum", "t.rule", "t.cutoff").agg(F.sum("t.lost").alias("lost"), F.count("*").alias("n")))
-    counts = cut_lineage(counts, "cutoffs")
+    sets = [dict(zip(cutoffs, values)) for values in zip(*cutoffs.values(), strict=True)]
+    lost = F.array(*[F.count_if(_rejected(lambda rule, s=s: F.lit(s[rule]), s)) for s in sets])
+    counts = cut_lineage(labelled.where("good").groupBy("stratum").agg(F.count("*").alias("n"), lost.alias("lost")), "cutoffs")
     level = error_level / max(1, counts.count())
-    rate = max_false_rejection / len(cutoffs)
-    return (counts.where(binomial_tail(F.col("lost"), F.col("n"), rate) <= level)
-            .groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff")))
+    # A stricter set loses no fewer documents, so those that pass are the first ones.
+    passed = [F.when(binomial_tail(F.col("lost")[i], F.col("n"), max_false_rejection) <= level,
+                     F.create_map(*[F.lit(x) for item in s.items() for x in item])) for i, s in enumerate(sets)]
+    return counts.select("stratum", F.coalesce(*reversed(passed)).alias("cutoffs"))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
@@ -138,11 +148,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang") ->
     good = labels.where("quality = 1").select("doc_id").distinct()
     labelled = (counted.where("not base_failed").join(good, "doc_id", "left_semi")
                 .dropDuplicates(["stratum", "text_hash"]).withColumn("good", F.lit(True)))
-    chosen = cut_lineage(choose_cutoffs(labelled).groupBy("stratum").agg(
-        F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")), "cutoffs")
-    rejected = F.lit(False)
-    for rule, share in _shares().items():
-        rejected = rejected | F.coalesce(share > F.col("cutoffs")[rule], F.lit(False))
+    chosen = cut_lineage(choose_cutoffs(labelled), "cutoffs")
+    rejected = _rejected(lambda rule: F.col("cutoffs")[rule], CUTOFFS)
     return (counted.join(chosen, "stratum", "left")
             .withColumn("kept", ~F.col("base_failed") & ~rejected)
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"))

@@ -27,6 +27,17 @@ def test_stages_take_an_empty_table(spark):
         assert stage(spark, empty, path).count() == 0, name
 
 
+def test_documents_left_without_a_line_go(spark):
+    notice = "This notice stands below every page of our site"
+    owns = ["The river rose in May", "Two lamps hung there", "Nobody saw it coming, not even her", "Bread is best on the day"]
+    texts = [notice] * 8 + [f"{notice}\n{own}" for own in owns] + ["", " ", None]
+    docs = spark.createDataFrame([(i, t, "en", "web", 0) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    left = {r.doc_id: r.text for r in corpus_pipeline.drop_shared_lines(spark, docs, "").collect()}
+    assert sorted(left) == [0, *range(8, 15)]
+    assert left[0] == notice and [left[i] for i in range(8, 12)] == owns and left[14] is None
+
+
 def test_one_near_copy_stays_whatever_the_ids(spark):
     rows = [(None, "alone without an id"), (None, "another one without an id"), (None, "a pair of copies, no ids"), (None, "a pair of copies, no ids"),
             (1, "an id on one of two copies"), (None, "an id on one of two copies"), (2, "the same row again"), (2, "the same row again"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.llm import decontaminate, language, lines, packing, simhash
+from seatwise.llm.text import BLANKS
 from seatwise.session import cut_lineage
 
 
@@ -22,8 +23,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that follow a template many documents share, from all but one of them."""
-    return lines.drop_recurring_lines(docs).drop("n_dropped_lines")
+    """Remove lines that follow a template many documents share, from all but one of them.
+
+    Documents of which nothing is left go too; those that were empty before stay.
+    """
+    left = lines.drop_recurring_lines(docs)
+    return left.where((F.col("n_dropped_lines") == 0) | (F.btrim("text", F.lit(BLANKS)) != "")).drop("n_dropped_lines")
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ from seatwise.operators.ledger import (OFFERING_KEY, SESSION_KEY, booking_ledger
 from seatwise.operators.offerings import offering_rollup, refreshed_offerings
 from seatwise.operators.packages import package_status
 from seatwise.session import cut_lineage
-from seatwise.sources.sinks import append_rows, keyed_delete, keyed_update
+from seatwise.sources.sinks import append_rows, keyed_delete, keyed_update, rows_of_touched_months
 from seatwise.sources.tables import Tables
 
 OUTCOME = ["req_id", "status", "reason"]
@@ -42,11 +42,12 @@ ROLES = ("manager", "administrator", "instructor")
 
 
 class Change(NamedTuple):
-    """Outcomes, whole new versions of some tables, and rows to add to others."""
+    """Outcomes, whole new versions of some tables, rows to add to others, and new versions of some months' rows."""
 
     outcomes: DataFrame
     tables: dict[str, DataFrame]
     added: dict[str, DataFrame] = {}
+    months: dict[str, DataFrame] = {}
 
 
 def _rows_for(t: Tables, **rows: DataFrame) -> dict[str, DataFrame]:
@@ -456,9 +457,10 @@ def register_session(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_OF) -> Cha
 def update_course_session(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_OF) -> Change:
     """Move each customer's latest standing booking of an offering to another session.
 
-    requests: req_id, cust_id, course_id, launch_date, new_sid. The new
-    session must exist, start after ``as_of`` and have a free seat; seats are
-    taken in req_id order.
+    requests: req_id, cust_id, course_id, launch_date, new_sid. Both sessions
+    must lie after ``as_of``, and the new one must have a free seat; seats are
+    taken in req_id order. Of the registrations only the months with a moved
+    booking get a new version.
     """
     d = as_date(as_of)
     live = live_bookings_detail(t)
@@ -469,9 +471,12 @@ def update_course_session(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_OF) -
     seats = _seats(t).select(*OFFERING_KEY, F.col("sid").alias("new_sid"), "session_date",
                              "free", F.lit(True).alias("_session"))
     r = (requests.join(latest, ["cust_id", *OFFERING_KEY], "left")
-         .join(seats, [*OFFERING_KEY, "new_sid"], "left"))
+         .join(seats, [*OFFERING_KEY, "new_sid"], "left").withColumn("_sid", F.col("_b.sid"))
+         .join(_session_dates(t).select(*OFFERING_KEY, F.col("sid").alias("_sid"), F.col("session_date").alias("_booked_date")),
+               [*OFFERING_KEY, "_sid"], "left"))
     r = r.withColumn("reason", first_failure([
         ("no live booking", F.col("_b").isNull()),
+        ("booked session held", F.col("_booked_date") <= F.lit(d)),
         ("unknown session", F.col("_session").isNull()),
         ("same session", F.col("_b.sid") == F.col("new_sid")),
         ("session started", F.col("session_date") <= F.lit(d)),
@@ -483,10 +488,11 @@ def update_course_session(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_OF) -
         F.col("_b.card_number").alias("card_number"), *OFFERING_KEY,
         F.col("_b.sid").alias("sid"), F.col("_b.date").alias("date"),
         F.col("_b.recorded_at").alias("recorded_at"), F.col("new_sid").alias("_to"))
-    regs = (t.registrations.join(moves, ["card_number", *SESSION_KEY, "date", "recorded_at"], "left")
-            .withColumn("sid", F.coalesce("_to", "sid")).drop("_to"))
-    return Change(_outcomes(r, F.col("_b.sid").alias("old_sid"), "new_sid"),
-                  {"registrations": regs.select(*t.registrations.columns)})
+    regs = (rows_of_touched_months(t.registrations, moves, "date")
+            .join(moves, ["card_number", *SESSION_KEY, "date", "recorded_at"], "left")
+            .withColumn("sid", F.coalesce("_to", "sid")))
+    return Change(_outcomes(r, F.col("_b.sid").alias("old_sid"), "new_sid"), {},
+                  months={"registrations": regs.select(*t.registrations.columns, "month")})
 
 
 # ---------------------------------------------------------------- timetable

@@ -125,11 +125,15 @@ def apply_change(change, out: str) -> DataFrame:
 
     Rows to add go to ``<out>/added/<table>.parquet`` alone, ready to be
     moved into the table's folder; the files already there are not touched.
+    Months of a table that changed go to ``<out>/months/<table>.parquet``, a
+    folder each, to take the place of the same months in a table kept by month.
     Tables changed by key go to ``<out>/<table>.parquet`` whole, outcomes to
     ``<out>/outcomes``; the written outcomes are returned.
     """
     for name, df in change.added.items():
         write_table(df, f"{out}/added/{name}.parquet")
+    for name, df in change.months.items():
+        write_table(df, f"{out}/months/{name}.parquet", ["month"])
     for name, df in change.tables.items():
         write_table(df, f"{out}/{name}.parquet")
     return write_and_read(change.outcomes, f"{out}/outcomes")

@@ -57,3 +57,10 @@ def keyed_update(base: DataFrame, changes: DataFrame, key: Sequence[str],
 def keyed_delete(base: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
     """The table without the rows whose key appears in ``keys``."""
     return base.join(keys.select(*key), list(key), "left_anti")
+
+
+def rows_of_touched_months(base: DataFrame, changes: DataFrame, date: str) -> DataFrame:
+    """The rows of ``base`` from every month in which ``changes`` has a row, with the month's first day as ``month``."""
+    month = F.trunc(date, "month").alias("month")
+    touched = changes.select(month).distinct()  # one row a month, so small enough to send everywhere
+    return base.select("*", month).join(F.broadcast(touched), "month", "left_semi")

@@ -92,6 +92,28 @@ def test_cancellation_refunds_cards_and_returns_credits(spark, t):
     assert [r.num_remaining_redemptions for r in change.tables["buys"].collect()] == [2]
 
 
+def test_the_latest_booking_moves_and_other_months_stay(spark, t):
+    booked = lambda card, sid, day: (card, 1, LAUNCH, sid, day, 0, None, None, dt.datetime(day.year, day.month, day.day))
+    offering = "1, date'2021-06-01'"
+    sessions = spark.sql(f"""select * from values ({offering}, 1, date'2021-06-10', 2), ({offering}, 2, date'2021-07-05', 2),
+        ({offering}, 3, date'2021-07-06', 3), ({offering}, 4, date'2021-07-07', 1) as s(course_id, launch_date, sid, date, rid)""")
+    rows = [booked("c1", 2, D(2021, 6, 2)), booked("c1", 3, D(2021, 6, 5)), booked("c2", 1, D(2021, 6, 3)),
+            booked("c3", 2, D(2021, 5, 30)), booked("c6", 2, D(2021, 4, 1))]
+    regs = spark.createDataFrame(rows, schema_of("registrations"))
+    given = {n: t.raw(n) for n in ROWS} | {"registrations": regs, "sessions": t.sessions.limit(0).unionByName(
+        sessions, allowMissingColumns=True)}
+    req = asked(spark, "cust_id long, course_id long, launch_date date, new_sid int",
+                (1, 1, LAUNCH, 4), (3, 1, LAUNCH, 4), (2, 1, LAUNCH, 3), (6, 1, LAUNCH, 2), (4, 1, LAUNCH, 3), (3, 1, LAUNCH, 9))
+    change = changes.update_course_session(Tables.of(spark, given), req, D(2021, 6, 15))
+    assert results(change) == ["accepted", "deferred", "booked session held", "same session", "no live booking", "unknown session"]
+    # June alone is written: its later booking of the first customer has moved, the earlier one has not.
+    out = work_dir(spark, "move-test")
+    apply_change(change, out)
+    written = spark.read.parquet(f"{out}/months/registrations.parquet").collect()
+    assert {str(r.month) for r in written} == {"2021-06-01"}
+    assert sorted((r.card_number, r.date.day, r.sid) for r in written) == [("c1", 2, 2), ("c1", 5, 4), ("c2", 3, 1)]
+
+
 def test_new_instructors_keep_their_rest_and_monthly_hours(spark, t):
     future = t.with_table("sessions", t.sessions.withColumn("eid", F.when(F.col("eid") == 11, 99).otherwise(F.col("eid"))))
     req = asked(spark, "course_id long, launch_date date, sid int, eid long",

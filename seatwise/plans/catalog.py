@@ -310,6 +310,10 @@ def merge_duplicate_customers(spark: SparkSession, path: str) -> DataFrame:
     return jobs.merge_duplicate_customers(_t(spark, path), work_dir(spark, "merge_customers"))
 
 
+def forget_customers(spark: SparkSession, path: str) -> DataFrame:
+    return jobs.forget_customers(_t(spark, path), work_dir(spark, "forget_customers"))
+
+
 def package_revenue(spark: SparkSession, path: str) -> DataFrame:
     return revenue.package_revenue(_t(spark, path))
 

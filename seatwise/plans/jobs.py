@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from seatwise.functions.calendar import as_date, month_start
 from seatwise.functions.policy import DEFAULT_AS_OF, DEFAULT_PAY_DATE
-from seatwise.operators import cover, customers, offerings, packages, repair, rollup_changes, staff
+from seatwise.operators import cover, customers, forget, offerings, packages, repair, rollup_changes, staff
 from seatwise.operators.history import extend_history
 from seatwise.operators.ledger import SESSION_KEY
 from seatwise.sources.sinks import keyed_delete, keyed_update, write_and_read, write_table
@@ -56,6 +56,24 @@ def merge_duplicate_customers(t: Tables, out: str) -> DataFrame:
     return write_and_read(customers.merge_counts(t, given_up), f"{out}/merged")
 
 
+def forget_customers(t: Tables, out: str, as_of=DEFAULT_AS_OF, months: int = forget.INACTIVE_MONTHS) -> DataFrame:
+    """Remove the personal data of customers inactive for ``months``, and return one row for each of them.
+
+    Writes ``customers`` without their contact data, and ``credit_cards``,
+    ``buys`` and ``registrations`` with other numbers for their cards, each to
+    ``<out>/<table>.parquet``. Which new number took the place of which old
+    one is written nowhere. The tables belong together: another run gives
+    other numbers.
+    """
+    forgotten = write_and_read(forget.inactive_customers(t, as_of, months), f"{out}/forgotten")
+    code = forget.secret_codes()
+    numbers = forget.new_card_numbers(t.credit_cards, forgotten, code)
+    write_table(forget.without_person(t.customers, forgotten, code), f"{out}/customers.parquet")
+    for name, column in (("credit_cards", "number"), ("buys", "card_number"), ("registrations", "card_number")):
+        write_table(forget.with_new_numbers(t.raw(name), numbers, column), f"{out}/{name}.parquet")
+    return forgotten
+
+
 def repair_timetable(t: Tables, out: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Mend instructors and rooms of future sessions, and return one row per session.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from seatwise.llm import counts
 from seatwise.llm.tokens import default_ranks, encoder
+from seatwise.session import cut_lineage
 
 
 def fresh(text):
@@ -35,6 +36,37 @@ def test_small_edit_encodes_a_small_part():
     assert tree.encoded_chars < 2_000
 
 
+def test_edits_stay_cheap_after_many_at_one_place():
+    text = "plain words in a row " * 2_000
+    tree = counts.TokenTree.of(text, default_ranks())
+    for i in range(400):
+        text = tree.edit(text, 20_000, 0, f" inserted passage number {i} of many" * 7)
+    for start, removed in ((20_000, 1), (30_000, 1), (len(text) - 5, 1), (15_000, 50_000), (15_000, 1)):
+        tree.encoded_chars = 0
+        text = tree.edit(text, start, removed, "y")
+        assert tree.encoded_chars < 2_000 and tree.total == fresh(text)
+    while text:
+        text = tree.edit(text, len(text) // 3, 997, "")
+    assert tree.total == 0 and tree.edit("", 0, 0, "new text") == "new text" and tree.total == fresh("new text")
+
+
+def test_kept_trees_take_the_next_edits(spark):
+    texts = [*odd_texts(), "words to be changed again " * 400]
+    docs = documents(spark, texts).withColumn("n_tokens", F.lit("taken"))
+    docs = docs.union(docs.where("doc_id = 1")).union(docs.where("doc_id = 2").withColumn("doc_id", F.lit(None).cast("long")))
+    kept = counts.with_token_tree(docs)
+    for turn in range(3):
+        kept = cut_lineage(kept, "counted")
+        edits = docs.select("doc_id", F.lit(0).alias("nth"), F.lit(7 * turn).alias("start"), F.lit(turn).alias("removed"), F.lit("new ").alias("inserted"))
+        kept = counts.recount(counts.attach_edits(kept, edits.distinct()))
+        texts = [(t or "")[:7 * turn] + "new " + (t or "")[8 * turn:] for t in texts]
+    rows = kept.collect()
+    assert len(rows) == len(texts) + 2 and kept.columns.count("n_tokens") == 1
+    for r in rows:
+        assert r.n_tokens == fresh(r.text) and (r.doc_id is None or r.text == texts[r.doc_id])
+    assert max(r.encoded_chars for r in rows if r.doc_id == len(texts) - 1) < 2_000
+
+
 def test_table_of_edits(spark):
     texts = odd_texts()
     docs = counts.with_token_tree(documents(spark, texts, clashing=True))

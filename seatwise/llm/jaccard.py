@@ -13,7 +13,9 @@ position is looked at word for word.
 A large family of near copies would still give every pair of its members. So
 each group is first compared with one other group for every shingle, the one
 that has the fewest rare shingles of its own, usually the common original.
-Whatever that connects needs no second look; all other pairs get one.
+Whatever that connects needs no second look; all other pairs get one, in tiles:
+sets of one family that share a shingle are compared with those of another
+within one row, and only pairs that pass every filter become rows.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ MIN_PERCENT = 90
 SPREAD = 5
 # 64-bit words of the digest that bounds how much two sets differ.
 PARITY_WORDS = 8
+# About so many sets of one family are compared with as many of another at once.
+TILE_SETS = 256
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -138,10 +142,21 @@ def _prefixes(sets: DataFrame, min_percent: int, spread: int) -> DataFrame:
     return placed.groupBy("set_id", "n_shingles").agg(F.sort_array(F.collect_list(F.struct("at", "shingle"))).alias("prefix"))
 
 
+def _enough_left(min_percent: int, n_a: Column, at_a: Column, n_b: Column, at_b: Column) -> Column:
+    """Whether sets of these sizes whose first common member stands at these positions can share enough members."""
+    return (100 + min_percent) * F.least(n_a - at_a, n_b - at_b) >= min_percent * (n_a + n_b)
+
+
 def _may_link(min_percent: int, a: str, b: str) -> Column:
-    """Whether sets whose first common member stands at these positions can share enough members."""
-    left = F.least(F.col(f"{a}.n_shingles") - F.col(f"{a}.at"), F.col(f"{b}.n_shingles") - F.col(f"{b}.at"))
-    return (100 + min_percent) * left >= min_percent * (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles"))
+    """The same for rows of ``a`` and ``b`` with ``n_shingles`` and ``at``."""
+    return _enough_left(min_percent, *[F.col(f"{side}.{c}") for side in (a, b) for c in ("n_shingles", "at")])
+
+
+def _alike(min_percent: int, a: Column, b: Column) -> Column:
+    """Whether two sets of a tile pass the filters on size, position and parity."""
+    unlike = sum((F.bit_count(a["parity"][i].bitwiseXOR(b["parity"][i])) for i in range(PARITY_WORDS)), F.lit(0))
+    return (_enough_left(min_percent, a["n_shingles"], a["at"], b["n_shingles"], b["at"])
+            & ((100 + min_percent) * unlike <= (100 - min_percent) * (a["n_shingles"] + b["n_shingles"])))
 
 
 def _links(pairs: DataFrame, sets: DataFrame, full: DataFrame, min_percent: int) -> DataFrame:
@@ -174,23 +189,28 @@ def _likely_pairs(groups: DataFrame, members: DataFrame, min_percent: int) -> Da
     return best.unionByName(members.where("set_id <> leader").select(F.col("set_id").alias("a"), F.col("leader").alias("b")))
 
 
-def _other_pairs(groups: DataFrame, members: DataFrame, min_percent: int) -> DataFrame:
+def _other_pairs(groups: DataFrame, members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """All pairs of the given sets that may link and that ``root`` does not yet put together."""
-    parts = members.select("leader", "root").distinct()
-    placed = groups.join(parts, "leader").select("leader", "root", "n_shingles", F.inline("prefix"))
+    parts = members.groupBy("leader", "root").agg(F.count("*").alias("n_sets"))
+    placed = groups.join(parts, "leader").select("leader", "root", "n_sets", "n_shingles", F.inline("prefix"))
     # The most favourable size and place of each root's groups: what fails here fails for all of them.
-    roots = placed.groupBy("shingle", "root").agg(F.min("n_shingles").alias("n_shingles"),
+    roots = placed.groupBy("shingle", "root").agg(F.min("n_shingles").alias("n_shingles"), F.sum("n_sets").alias("n_sets"),
                                                   F.min(F.col("at") - F.col("n_shingles")).alias("_left"))
-    roots = roots.select("shingle", "root", "n_shingles", (F.col("_left") + F.col("n_shingles")).alias("at"))
-    apart = (roots.alias("x").join(roots.alias("y"), "shingle").where("x.root < y.root").where(_may_link(min_percent, "x", "y"))
-             .select("shingle", F.col("x.root").alias("root_a"), F.col("y.root").alias("root_b")))
-    a, b = placed.withColumnRenamed("root", "root_a").alias("a"), placed.withColumnRenamed("root", "root_b").alias("b")
-    near = (apart.join(a, ["shingle", "root_a"]).join(b, ["shingle", "root_b"]).where(_may_link(min_percent, "a", "b"))
-            .select(F.col("a.leader").alias("leader_a"), "root_a", F.col("b.leader").alias("leader_b"), "root_b").distinct())
+    roots = roots.select("shingle", "root", "n_sets", "n_shingles", (F.col("_left") + F.col("n_shingles")).alias("at"))
+    apart = cut_lineage(roots.alias("x").join(roots.alias("y"), "shingle").where("x.root < y.root").where(_may_link(min_percent, "x", "y"))
+                        .select("shingle", *[F.col(f"{x}.{c}").alias(f"{c}_{side}") for x, side in ("xa", "yb") for c in ("root", "n_sets")]),
+                        "apart_roots")
+    met = apart.select("shingle", F.inline(F.array(*[F.struct(F.col(f"root_{x}").alias("root"), F.col(f"n_sets_{x}").alias("of")) for x in "ab"])))
+    tile = F.pmod(F.xxhash64("set_id"), F.ceil(F.col("of") / TILE_SETS))
+    tiles = cut_lineage(placed.join(met.distinct(), ["shingle", "root"]).join(members, ["leader", "root"])
+                        .join(sets.select("set_id", "parity"), "set_id").groupBy("shingle", "root", tile.alias("tile"))
+                        .agg(F.collect_list(F.struct("set_id", "n_shingles", "at", "parity")).alias("sets")), "set_tiles")
     for side in "ab":
-        near = near.join(members.select(F.col("set_id").alias(side), F.col("leader").alias(f"leader_{side}"),
-                                        F.col("root").alias(f"root_{side}")), [f"leader_{side}", f"root_{side}"])
-    return near.select("a", "b")
+        apart = apart.join(tiles.select("shingle", F.col("root").alias(f"root_{side}"), F.col("sets").alias(f"sets_{side}")),
+                           ["shingle", f"root_{side}"])
+    near = F.flatten(F.transform("sets_a", lambda a: F.transform(
+        F.filter("sets_b", lambda b: _alike(min_percent, a, b)), lambda b: F.struct(a["set_id"].alias("a"), b["set_id"].alias("b")))))
+    return apart.select(F.inline(near)).distinct()
 
 
 def similar_documents(docs: DataFrame, min_percent: int = MIN_PERCENT, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -226,7 +246,7 @@ def similar_documents(docs: DataFrame, min_percent: int = MIN_PERCENT, shingle_w
         apart = cut_lineage(members.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id")), "prefix_members")
         if not every_set:
             apart = apart.groupBy("leader", "root").agg(F.min("set_id").alias("set_id"))
-        more = cut_lineage(_links(_other_pairs(groups, apart, min_percent), sets, full, min_percent), "links")
+        more = cut_lineage(_links(_other_pairs(groups, apart, sets, min_percent), sets, full, min_percent), "links")
         links = links.unionByName(more)
     if not more.isEmpty():
         roots = connected_components(links).withColumnRenamed("node", "set_id")

@@ -10,6 +10,13 @@ from seatwise.session import cut_lineage
 from seatwise.sources.tables import Tables
 
 
+def _longer(reached: DataFrame, step: DataFrame, max_days: int) -> DataFrame:
+    """Every way along a path with one later booking of another course added."""
+    follows = (F.col("n.date") > F.col("r.date")) & (F.col("n.date") <= F.date_add("r.date", max_days))
+    return (reached.alias("r").join(step.alias("n"), "cust_id").where(follows & ~F.array_contains("path", F.col("next")))
+            .select("cust_id", F.concat("path", F.array("next")).alias("path"), F.col("n.date").alias("date")))
+
+
 def _frequent(reached: DataFrame, min_customers: int) -> DataFrame:
     """The paths that enough customers follow, with their number."""
     return (reached.select("path", "cust_id").distinct().groupBy("path").agg(F.count("*").alias("customers"))
@@ -20,28 +27,25 @@ def course_paths(t: Tables, max_days: int = 180, min_customers: int = 20) -> Dat
     """Every path of two or more different courses that at least ``min_customers`` customers follow.
 
     Each booking on a path is dated after the one before, by ``max_days`` at
-    most. Paths grow by one course at a time, and only where the path without
-    its first course is frequent too. Of a customer's way along a path only
-    the dates on which it can end are kept, so someone with thousands of
-    bookings adds no more rows to a path than there are such dates.
+    most. Frequent paths grow by one course at a time, each customer's only
+    by their own later bookings, so a course that nearly everybody books adds
+    no work for pairs of courses that nobody took together. The longer paths
+    are counted first, and only the ways along frequent ones are kept. Of a
+    customer's way along a path only the dates on which it can end are kept,
+    so someone with thousands of bookings adds no more rows to a path than
+    there are such dates.
     """
     booked = ledger_events(t).where("kind <> 'cancel'").select("cust_id", "course_id", "date").distinct()
     common = booked.select("cust_id", "course_id").distinct().groupBy("course_id").count().where(F.col("count") >= min_customers)
     booked = cut_lineage(booked.join(common.select("course_id"), "course_id"), "path_bookings")
-    follows = (F.col("n.date") > F.col("r.date")) & (F.col("n.date") <= F.date_add("r.date", max_days))
-    step = booked.select("cust_id", F.col("course_id").alias("next"), "date").alias("n")
+    step = booked.select("cust_id", F.col("course_id").alias("next"), "date")
 
-    reached = booked.select("cust_id", F.array("course_id").alias("path"), "date").alias("r").join(step, "cust_id").where(follows)
-    reached = reached.where("path[0] <> next")
+    reached = booked.select("cust_id", F.array("course_id").alias("path"), "date")
     found = None
     while True:
-        longer = F.concat("path", F.array("next")).alias("path")
-        reached = cut_lineage(reached.select("cust_id", longer, F.col("n.date").alias("date")).distinct(), "paths_reached")
-        frequent = cut_lineage(_frequent(reached, min_customers), "frequent_paths")
+        longer = _longer(reached, step, max_days)
+        frequent = cut_lineage(_frequent(longer, min_customers), "frequent_paths")
         found = frequent if found is None else found.unionByName(frequent)
         if frequent.isEmpty():
             return found.select(F.array_join("path", "|").alias("path"), F.size("path").alias("courses"), "customers")
-        ends = frequent.select(F.expr("slice(path, 1, size(path) - 1)").alias("middle"), F.element_at("path", -1).alias("next"))
-        grown = (frequent.select("path", F.expr("slice(path, 2, size(path) - 1)").alias("middle")).join(ends, "middle")
-                 .where(~F.array_contains("path", F.col("next"))).select("path", "next"))
-        reached = reached.join(grown, "path").alias("r").join(step, ["cust_id", "next"]).where(follows)
+        reached = cut_lineage(longer.distinct().join(frequent.select("path"), "path", "left_semi"), "paths_reached")

@@ -1,5 +1,6 @@
 """Fee cube, room stock and course paths against plain versions."""
 
+import datetime as dt
 from collections import Counter, defaultdict
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from support import assert_same, data_dir
 from seatwise import Tables
 from seatwise.operators import fee_cube, fee_cube_sql, fees, ledger, paths, room_stock
+from seatwise.session import cut_lineage
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
@@ -69,3 +71,26 @@ def test_course_paths(spark, max_days, min_customers):
     got = [tuple(r) for r in paths.course_paths(t, max_days, min_customers).collect()]
     assert len(got) == len(set(got)) and set(got) == want
     assert max(n for _, n, _ in want) > 2
+
+
+def test_only_ways_along_frequent_paths_are_stored(spark, monkeypatch):
+    """Each of 30 courses is booked before and after course 0, but hardly any two of them by the same person."""
+    bookings = []
+    for course in range(1, 31):
+        for person in range(6):
+            who = 10 * course + person
+            other = 1 + (course + person) % 30
+            bookings += [(who, c, dt.date(2021, 1, d), "register") for d, c in ((1, course), (2, 0), (3, other))]
+    t = Tables(spark, frames={}).with_derived(
+        "ledger_events", spark.createDataFrame(bookings, "cust_id bigint, course_id bigint, date date, kind string"))
+    stored = {}
+
+    def keep(df, job):
+        stored.setdefault(job, []).append(cut_lineage(df, job))
+        return stored[job][-1]
+
+    monkeypatch.setattr(paths, "cut_lineage", keep)
+    got = {r.path for r in paths.course_paths(t, 180, 5).collect()}
+    assert got == {f"{c}|0" for c in range(1, 31)} | {f"0|{c}" for c in range(1, 31)}
+    kept = {"|".join(map(str, r.path)) for df in stored["paths_reached"] for r in df.select("path").distinct().collect()}
+    assert kept == got

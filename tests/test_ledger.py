@@ -46,3 +46,18 @@ def test_live_bookings_small(spark):
     # the null package_credit cancel removes the older card booking
     assert rows == [(d(2021, 1, 3), "register"), (d(2021, 1, 4), "redeem")]
     assert ledger.booking_ledger(t).count() == 4
+
+
+def test_bookings_are_dealt_out_once(spark):
+    """Dropping repeats and finding the owner share a shuffle when there are too many cards to send to every task."""
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in limits}
+    try:
+        for name, value in limits.items():
+            spark.conf.set(name, value)
+        plan = ledger.booking_ledger(Tables.at(spark, data_dir("sf0.001")))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    # one shuffle each for bookings, cards and cancellations
+    assert plan.count("Exchange hashpartitioning") == 3

@@ -83,6 +83,19 @@ def assert_same(df, path: str, sql: str, allow_empty: bool = False):
             f"only in Spark: {extra}\nonly in SQL: {missing}")
 
 
+def plan_without_broadcasts(spark, build) -> str:
+    """The physical plan of ``build()`` when no table is small enough to send to every task."""
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in limits}
+    try:
+        for name, value in limits.items():
+            spark.conf.set(name, value)
+        return build()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def write_planted(base: str, out: str) -> str:
     """Copy the tables in ``base`` to ``out`` with rows that break the rules.
 

@@ -3,7 +3,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from support import assert_same, data_dir
+from support import assert_same, data_dir, plan_without_broadcasts
 from seatwise import Tables
 from seatwise.operators import forecast, ledger, outreach
 from seatwise.operators.customers_sql import MERGE_DUPLICATE_CUSTOMERS
@@ -17,6 +17,12 @@ def test_recommendations_match_sql(spark, which):
     assert_same(outreach.recommend_courses(Tables.at(spark, path)), path, RECOMMEND_COURSES)
 
 
+def test_votes_travel_to_the_customer_once(spark):
+    plan = plan_without_broadcasts(spark, lambda: outreach.recommend_courses(Tables.at(spark, data_dir("sf0.001"))))
+    # both pair the courses of a customer; the votes of so few customers all go to one task
+    assert plan.count("Exchange hashpartitioning(cust_id#") == 2
+
+
 def test_merged_customers_leave_nothing_to_merge(spark):
     path, out = data_dir("odd"), tempfile.mkdtemp(prefix="seatwise-merge-")
     t = Tables.at(spark, path)

@@ -60,6 +60,10 @@ def asked(spark, ddl, *rows):
     return spark.createDataFrame([(i, *r) for i, r in enumerate(rows, 1)], f"req_id long, {ddl}")
 
 
+def reads_bookings(df):
+    return "payment_method" in df._jdf.queryExecution().optimizedPlan().toString()
+
+
 def results(change):
     return [r.reason or r.status for r in change.outcomes.orderBy("req_id").collect()]
 
@@ -90,6 +94,8 @@ def test_cancellation_refunds_cards_and_returns_credits(spark, t):
     assert got == {1: (None, Decimal("90.00"), 0), 3: (None, Decimal("0.00"), 1), 2: ("no live booking", None, None)}
     assert change.added["cancels"].count() == 2
     assert [r.num_remaining_redemptions for r in change.tables["buys"].collect()] == [2]
+    # the bookings are looked up once, not again for everything that is written
+    assert not any(map(reads_bookings, (change.outcomes, change.added["cancels"], change.tables["buys"])))
 
 
 def test_the_latest_booking_moves_and_other_months_stay(spark, t):

@@ -1,6 +1,6 @@
 import pytest
 
-from support import assert_same, data_dir
+from support import assert_same, data_dir, plan_without_broadcasts
 from seatwise import Tables
 from seatwise.operators import ledger, ledger_sql
 
@@ -48,6 +48,14 @@ def test_live_bookings_small(spark):
     assert ledger.booking_ledger(t).count() == 4
 
 
+def test_standing_bookings_are_dealt_out_once_more(spark):
+    """Counting cancellations and ranking bookings share a shuffle, also with what is asked per customer and offering."""
+    plan = plan_without_broadcasts(spark, lambda: ledger.live_bookings_detail(Tables.at(spark, data_dir("sf0.001")))
+                                   .groupBy("cust_id", *ledger.OFFERING_KEY).count())
+    # three for the ledger, one for everything after it
+    assert plan.count("Exchange hashpartitioning") == 4
+
+
 def test_bookings_are_dealt_out_once(spark):
     """Dropping repeats and finding the owner share a shuffle when there are too many cards to send to every task."""
     limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}

@@ -180,6 +180,8 @@ def test_session_removal_keeps_the_last_one(spark, t):
     got = {(r.course_id, r.sid): r.reason for r in change.outcomes.collect()}
     assert got[(1, 2)] == "has students" and got[(1, 1)] is None and got[(2, 1)] == "has students"
     assert change.tables["sessions"].count() == 2
+    # students are counted once, not again for everything that is written
+    assert not any(map(reads_bookings, (change.outcomes, *change.tables.values())))
 
 
 def test_offerings_are_placed_whole_and_only_true_clashes_wait(spark):

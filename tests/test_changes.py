@@ -13,7 +13,7 @@ from support import data_dir
 from seatwise import Tables
 from seatwise.functions.ids import number_rows
 from seatwise.functions.policy import DEFAULT_AS_OF
-from seatwise.operators import changes
+from seatwise.operators import changes, ledger
 from seatwise.plans.jobs import apply_change
 from seatwise.session import work_dir
 from seatwise.sources.schemas import schema_of
@@ -80,6 +80,14 @@ def test_bookings_compete_for_seats_and_credits(spark, t):
     assert [r.num_remaining_redemptions for r in change.tables["buys"].collect()] == [0]
 
 
+def test_bookings_are_read_once_for_seats_and_courses(spark, t, monkeypatch):
+    reads, events = [], ledger.ledger_events
+    monkeypatch.setattr(ledger, "ledger_events", lambda tables: reads.append(tables) or events(tables))
+    req = asked(spark, "cust_id long, course_id long, launch_date date, sid int, payment_method int", (2, 1, LAUNCH, 2, 0))
+    changes.register_session(t, req)
+    assert len(reads) == 1
+
+
 def test_written_bookings_hold_the_new_rows_only(spark, t):
     req = asked(spark, "cust_id long, course_id long, launch_date date, sid int, payment_method int", (2, 1, LAUNCH, 2, 0))
     out = work_dir(spark, "booking-test")

@@ -39,6 +39,8 @@ SPREAD = 5
 PARITY_WORDS = 8
 # About so many sets of one family are compared with as many of another at once.
 TILE_SETS = 256
+# Bits of the map that sorts out texts nobody asks for: 8 MB for any number of texts.
+KEY_MAP_BITS = 1 << 26
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -93,30 +95,48 @@ def _digests(sets: list[np.ndarray]) -> pa.StringArray:
 def _summaries(docs: DataFrame, min_percent: int, shingle_words: int) -> DataFrame:
     """Per row: ``doc_id``, ``row_key``, ``n_shingles``, the set's ``digest``, its ``members`` that count, and ``parity``.
 
-    ``n_first`` of the members belong to the first part of the common order.
+    ``n_first`` of the ``n_members`` members belong to the first part of the common order.
     """
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(text.as_py(), shingle_words) for text in batch.column("text")]
+            members = [_first_members(s, min_percent) for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("row_key"), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([np.count_nonzero(s % SPREAD == 0) for s in sets], pa.int64()), _digests(sets),
-                 _lists([_first_members(s, min_percent) for s in sets]), _lists([_parity(s) for s in sets])],
-                ["doc_id", "row_key", "n_shingles", "n_first", "digest", "members", "parity"])
+                 pa.array([np.count_nonzero(s % SPREAD == 0) for s in sets], pa.int64()),
+                 pa.array([len(m) for m in members], pa.int64()), _digests(sets),
+                 _lists(members), _lists([_parity(s) for s in sets])],
+                ["doc_id", "row_key", "n_shingles", "n_first", "n_members", "digest", "members", "parity"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.mapInArrow(summarise, f"doc_id {kind}, row_key long, n_shingles long, n_first long, "
-                                      "digest string, members array<long>, parity array<long>")
+                                      "n_members long, digest string, members array<long>, parity array<long>")
 
 
-def _full_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``digest`` and all ``shingles`` of every row's text."""
+def _with_likely_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose hash ``key`` is ``wanted``, and a few others, told apart where the rows lie.
+
+    One bit for the keys that share a remainder is sent everywhere, so that
+    only the rows left have to be dealt out to look for their exact key.
+    """
+    bit = F.pmod(key, F.lit(KEY_MAP_BITS))
+    maps = wanted.groupBy(F.bitmap_bucket_number(bit).alias("_part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("_bits"))
+    at = F.bitmap_bit_position(bit).cast("int")
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(at, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    return rows.join(F.broadcast(maps), (F.bitmap_bucket_number(bit) == F.col("_part")) & (F.getbit(byte, at % 8) == 1), "left_semi")
+
+
+def _full_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """``set_id`` and all ``shingles`` of every row whose text still gives the set's ``digest``."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(text.as_py(), shingle_words) for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([_digests(sets), _lists(sets)], ["digest", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column("set_id"), batch.column("digest"), _digests(sets), _lists(sets)],
+                                             ["set_id", "digest", "found", "shingles"])
 
-    return docs.select("text").mapInArrow(build, "digest string, shingles array<long>")
+    return (texts.select("set_id", "digest", "text").mapInArrow(build, "set_id long, digest string, found string, shingles array<long>")
+            .where("found = digest").select("set_id", "shingles"))
 
 
 def _prefixes(sets: DataFrame, min_percent: int, spread: int) -> DataFrame:
@@ -127,7 +147,8 @@ def _prefixes(sets: DataFrame, min_percent: int, spread: int) -> DataFrame:
     The order starts with one shingle in ``spread``, ``n_first`` of each set.
     """
     # Counting the sets by id lets both sides of the join read one and the same shuffle.
-    rows = sets.select("set_id", F.explode("members").alias("shingle")).repartition("shingle")
+    # They do only if both leave out the same rows, so the ids that no join can match go first.
+    rows = sets.where("set_id is not null").select("set_id", F.explode("members").alias("shingle")).repartition("shingle")
     common = rows.groupBy("shingle").agg(F.count("set_id").alias("holders")).where("holders > 1")
     whole, later = Window.partitionBy("set_id"), F.pmod("shingle", F.lit(spread)) != 0
     ranked = rows.join(common.withColumn("holders", F.col("holders").cast("int")), "shingle").select(
@@ -136,7 +157,7 @@ def _prefixes(sets: DataFrame, min_percent: int, spread: int) -> DataFrame:
     # Unshared shingles come before the shared ones of their part of the order.
     unshared = (F.col("n_first") - F.col("early_shared")
                 + F.when(F.col("later"), F.col("n_members") - F.col("n_first") - F.col("late_shared")).otherwise(0))
-    placed = (ranked.join(sets.select("set_id", "n_shingles", "n_first", F.size("members").alias("n_members")), "set_id")
+    placed = (ranked.join(sets.select("set_id", "n_shingles", "n_first", "n_members"), "set_id")
               .withColumn("at", (F.col("rank") + unshared).cast("int"))
               .where(F.col("at") <= F.expr(f"n_shingles * {100 - min_percent} div 100")))
     return placed.groupBy("set_id", "n_shingles").agg(F.sort_array(F.collect_list(F.struct("at", "shingle"))).alias("prefix"))
@@ -231,12 +252,12 @@ def similar_documents(docs: DataFrame, min_percent: int = MIN_PERCENT, shingle_w
     sets = rows.join(firsts.select("set_id"), "set_id", "left_semi")
     coarse = _prefixes(sets, min_percent, SPREAD).select("set_id")
     wanted = cut_lineage(sets.join(coarse, "set_id", "left_semi").select("set_id", "digest", "row_key"), "wanted_sets")
-    texts = docs.join(wanted, "row_key", "left_semi").dropDuplicates(["row_key"])
-    full = cut_lineage(_full_sets(texts, shingle_words).join(wanted, "digest").select("set_id", "shingles"), "full_sets")
+    texts = _with_likely_keys(docs, wanted, "row_key").join(wanted, "row_key").dropDuplicates(["row_key"])
+    full = cut_lineage(_full_sets(texts, shingle_words), "full_sets")
 
     size = F.size("shingles").cast("long")
-    prefixes = cut_lineage(_prefixes(full.select("set_id", size.alias("n_shingles"), size.alias("n_first"), F.col("shingles").alias("members")),
-                                     min_percent, 1), "prefixes")
+    prefixes = cut_lineage(_prefixes(full.select("set_id", *[size.alias(n) for n in ("n_shingles", "n_first", "n_members")],
+                                                 F.col("shingles").alias("members")), min_percent, 1), "prefixes")
     groups = cut_lineage(prefixes.groupBy("n_shingles", "prefix").agg(F.min("set_id").alias("leader")), "prefix_groups")
     members = cut_lineage(prefixes.join(groups, ["n_shingles", "prefix"]).select("set_id", "leader"), "prefix_members")
     links = cut_lineage(_links(_likely_pairs(groups, members, min_percent), sets, full, min_percent), "links")

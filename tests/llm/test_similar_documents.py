@@ -77,3 +77,12 @@ def test_empty_table_null_ids_and_repeated_rows(spark):
     nulled = docs.selectExpr("nullif(nullif(doc_id, 0), 3) as doc_id", "text")
     got = sorted((str(r.doc_id), r.n_shingles, r.component_id) for r in jaccard.similar_documents(nulled.union(nulled)).collect())
     assert got == [("1", 2, 1)] * 2 + [("2", 0, 2)] * 2 + [("None", 1, None)] * 2 + [("None", 2, 1)] * 2
+
+
+def test_texts_nobody_asks_for_are_left_where_they_lie(spark):
+    rows = spark.range(20000).selectExpr("id", "xxhash64(id) as row_key")
+    likely = jaccard._with_likely_keys(rows, rows.where("id % 10 = 3").select("row_key"), "row_key")
+    found = {r.id for r in likely.collect()}
+    assert found >= set(range(3, 20000, 10)) and len(found) < 2100
+    plan = likely._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

@@ -394,12 +394,13 @@ def audit_keys(t: Tables) -> DataFrame:
         rows = t.raw(child)
         if cond:
             rows = rows.where(cond)
-        keys = (t.raw(parent).select(*[F.col(p).alias(c) for c, p in zip(ccols, pcols)])
-                .distinct())
-        # counted per key before the join, so a hot key is one row in it; a null
-        # part never matches a parent key, so it counts as unresolved
-        counted = rows.groupBy(*ccols).agg(F.count(F.lit(1)).alias("occurrences"))
-        parts.append(counted.join(keys, ccols, "left_anti")
+        keys = t.raw(parent).select(*[F.col(p).alias(c) for c, p in zip(ccols, pcols)], F.lit(None).cast("int").alias("_used"), F.lit(1).alias("_known"))
+        # References and keys are counted in one group, which takes no join and no sorting.
+        # A null part never matches a parent key, so it counts as unresolved.
+        counted = (rows.select(*ccols, F.lit(1).alias("_used"), F.lit(None).cast("int").alias("_known"))
+                   .unionByName(keys.dropna(subset=ccols)).groupBy(*ccols)
+                   .agg(F.count("_used").alias("occurrences"), F.count("_known").alias("_keys")))
+        parts.append(counted.where("occurrences > 0 and _keys = 0")
                      .select(F.lit(child).alias("table_name"),
                              F.lit(f"unresolved {child}.{parent}").alias("rule"),
                              _key_text(ccols).alias("key_text"), "occurrences"))

@@ -34,3 +34,9 @@ def test_matches_reference_sql(spark, planted_dir, which, op, sql):
     # the clean sets may hold no violation of a rule; the planted set always does
     path = planted_dir if which == "planted" else data_dir(which)
     assert_same(op(Tables.at(spark, path)), path, sql, allow_empty=which != "planted")
+
+
+def test_key_audit_neither_joins_nor_sorts(spark, planted_dir):
+    # every key of both sides of a join would have to be held and sorted in one task
+    plan = audits.audit_keys(Tables.at(spark, planted_dir))._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Sort " not in plan

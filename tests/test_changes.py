@@ -229,3 +229,11 @@ def test_offerings_are_placed_whole_and_only_true_clashes_wait(spark):
             wanted = [dict(course_id=r.course_id, date=s.date, start_time=s.start_time, rid=s.rid,
                            end_time=s.start_time + courses[r.course_id].duration) for s in r.sessions]
             assert not all(room_free(s, everything) and any(may_teach(e, s, everything) for e in staff) for s in wanted)
+
+
+def test_taken_slots_are_dealt_out_by_key(spark):
+    # small enough to be sent to every task, which a batch that grows must never rely on
+    slots = spark.createDataFrame([(1, MON, 9, 11), (1, MON, 14, 16), (2, MON, 9, 11)], "rid long, date date, start_time int, end_time int")
+    free = changes.clear_of(slots, slots.where("rid = 1 and start_time = 9"), "rid")
+    assert "BroadcastHashJoin" not in free._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.rid, r.start_time) for r in free.collect()) == [(1, 14), (2, 9)]

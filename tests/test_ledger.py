@@ -69,3 +69,16 @@ def test_bookings_are_dealt_out_once(spark):
             spark.conf.set(name, value)
     # one shuffle each for bookings, cards and cancellations
     assert plan.count("Exchange hashpartitioning") == 3
+
+
+def test_ledger_of_some_offerings(spark):
+    """Bookings of other offerings are left out, those of the given ones are all there, and the tables stay whole."""
+    t = Tables.at(spark, data_dir("odd"))
+    some = t.offerings.where("course_id % 3 = 0")
+    want = sorted(map(str, ledger.booking_ledger(t).join(some.select(*ledger.OFFERING_KEY).distinct(), ledger.OFFERING_KEY, "left_semi")
+                      .select(*ledger.LEDGER_COLUMNS).collect()))
+    for tables in (t, ledger.with_written_ledger(t)):
+        part = ledger.with_ledger_of(tables, some)
+        assert sorted(map(str, ledger.booking_ledger(part).select(*ledger.LEDGER_COLUMNS).collect())) == want
+        assert part.registrations.count() == t.registrations.count()
+    assert 0 < len(want) < ledger.booking_ledger(t).count()

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from seatwise.functions.calendar import as_date
 from seatwise.functions.policy import DEFAULT_AS_OF
-from seatwise.operators.ledger import OFFERING_KEY, SESSION_KEY, live_bookings
+from seatwise.operators.ledger import OFFERING_KEY, SESSION_KEY, live_bookings, with_ledger_of
 from seatwise.session import cut_lineage
 from seatwise.sources.tables import Tables
 
 
 def stable_seats(wishes: DataFrame, seats: DataFrame) -> DataFrame:
-    """The stable allocation that is best for every seeker: ``seeker``, ``place``.
+    """The stable allocation that is best for every seeker: ``seeker``, ``place``, ``choice``.
 
     ``wishes`` has one row per ``seeker`` and ``place`` wanted, with ``choice``
     (1 is best) and ``standing``, which orders the seekers of a place, best
@@ -35,7 +35,7 @@ def stable_seats(wishes: DataFrame, seats: DataFrame) -> DataFrame:
         left = open_wishes
         if limits is not None:
             left = left.join(limits.select("place", "last"), "place", "left").where("last is null or standing <= last")
-        best = left.groupBy("seeker").agg(F.min_by(F.struct("place", "standing", "seats"), "choice").alias("w")).select("seeker", "w.*")
+        best = left.groupBy("seeker").agg(F.min(F.struct("choice", "place", "standing", "seats")).alias("w")).select("seeker", "w.*")
         # The fixed bound lets every task drop all but its own best applicants before the shuffle.
         ranked = best.withColumn("nth", nth).where(F.col("nth") <= most + 1)
         full = ranked.groupBy("place").agg(F.max(F.when(F.col("nth") == F.col("seats"), F.col("standing"))).alias("last"),
@@ -45,7 +45,7 @@ def stable_seats(wishes: DataFrame, seats: DataFrame) -> DataFrame:
                     .agg(F.min("last").alias("last"), F.max("turned_away").alias("turned_away")))
         limits = cut_lineage(full, "limits")
         if limits.where("turned_away").isEmpty():
-            return best.select("seeker", "place")
+            return best.select("seeker", "place", "choice")
 
 
 def allocate_seats(t: Tables, as_of=DEFAULT_AS_OF, share: float = 0.5) -> DataFrame:
@@ -60,7 +60,7 @@ def allocate_seats(t: Tables, as_of=DEFAULT_AS_OF, share: float = 0.5) -> DataFr
     """
     ahead = t.sessions.where(F.col("date") > F.lit(as_date(as_of))).dropDuplicates(SESSION_KEY)
     ahead = ahead.select(*SESSION_KEY, F.col("date").alias("held_on"), "start_time", "rid")
-    booked = (live_bookings(t).join(ahead.select(*SESSION_KEY), SESSION_KEY, "left_semi")
+    booked = (live_bookings(with_ledger_of(t, ahead)).join(ahead.select(*SESSION_KEY), SESSION_KEY, "left_semi")
               .groupBy("cust_id", *SESSION_KEY).agg(F.min("date").alias("since")))
     booked = cut_lineage(booked, "booked_ahead")
     since = booked.groupBy("cust_id", "course_id").agg(F.min("since").alias("since"))
@@ -71,9 +71,8 @@ def allocate_seats(t: Tables, as_of=DEFAULT_AS_OF, share: float = 0.5) -> DataFr
               .withColumn("choice", F.row_number().over(order))
               .select(F.struct("cust_id", "course_id").alias("seeker"), F.struct(*SESSION_KEY).alias("place"), "choice",
                       F.struct("other", "since", "cust_id").alias("standing")))
-    wishes = cut_lineage(wishes, "wishes")
     seats = (ahead.join(t.rooms.select("rid", "seating_capacity"), "rid")
              .select(F.struct(*SESSION_KEY).alias("place"), F.floor(F.col("seating_capacity") * F.lit(str(share)).cast("decimal(10,6)")).cast("int").alias("seats")))
-    given = stable_seats(wishes, seats).join(wishes.select("seeker", "place", "choice"), ["seeker", "place"])
+    given = stable_seats(wishes, seats)
     return (since.select("cust_id", "course_id")
             .join(given.select("seeker.*", "place.launch_date", "place.sid", "choice"), ["cust_id", "course_id"], "left"))

@@ -38,6 +38,7 @@ def test_made_up_wishes(spark):
     got = seating.stable_seats(spark.createDataFrame(rows, "seeker int, place int, choice int, standing double"),
                                spark.createDataFrame(list(seats.items()), "place int, seats int"))
     assert {r.seeker: r.place for r in got.collect()} == one_by_one(wishes, standing, seats)
+    assert all(wishes[r.seeker][r.choice - 1] == r.place for r in got.collect())
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])

@@ -30,9 +30,28 @@ class Refresh(NamedTuple):
     rows: DataFrame
 
 
-def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Rows that one version has more often than the other, once each."""
+# Tables that grow by the day; what is older than the last update seldom changes.
+DAYS = {"registrations": "date", "cancels": "date", "buys": "date", "credit_cards": "from_date"}
+
+
+def _changed_days(both: DataFrame, columns: list[str], day: str) -> DataFrame:
+    """The days on which the two versions differ in number of rows or in one of two checksums."""
+    # Hashing passes over nulls, so which columns are null is hashed too.
+    text = [*columns, *[F.col(c).isNull() for c in columns]]
+    sums = [F.sum(F.xxhash64(F.lit(seed), *text).cast("decimal(20,0)") * F.col("_more")).alias(f"_sum{seed}") for seed in (1, 2)]
+    return (both.groupBy(F.col(day).alias("_day")).agg(F.sum("_more").alias("_rows"), *sums)
+            .where("_rows <> 0 or _sum1 <> 0 or _sum2 <> 0").select("_day"))
+
+
+def changed_rows(old: DataFrame, new: DataFrame, day: str | None = None) -> DataFrame:
+    """Rows that one version has more often than the other, once each.
+
+    With the date column ``day``, only the rows of days that differ are dealt out and compared.
+    """
     both = old.select(*new.columns).withColumn("_more", F.lit(-1)).unionByName(new.withColumn("_more", F.lit(1)))
+    if day:
+        days = F.broadcast(_changed_days(both, new.columns, day))  # one row a day
+        both = both.join(days, F.col(day).eqNullSafe(F.col("_day")), "left_semi")
     return both.groupBy(*new.columns).agg(F.sum("_more").alias("_more")).where("_more <> 0").drop("_more")
 
 
@@ -49,7 +68,7 @@ def _only(t: Tables, keys: DataFrame, *names: str) -> Tables:
 
 def touched_totals(old: Tables, new: Tables) -> dict[str, Refresh]:
     """For each total in ``KEYS``, what has to be computed again and its new rows."""
-    changed = {name: cut_lineage(changed_rows(old.raw(name), new.raw(name)), f"changed_{name}")
+    changed = {name: cut_lineage(changed_rows(old.raw(name), new.raw(name), DAYS.get(name)), f"changed_{name}")
                for name in ("registrations", "cancels", "sessions", "credit_cards", "rooms", "buys", "course_packages")}
     cards = changed["credit_cards"].select(F.col("number").alias("card_number")).distinct()
     bookings = _union(changed["registrations"], new.registrations.join(cards, "card_number", "left_semi"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from support import data_dir, normalise
 from seatwise import Tables
-from seatwise.operators import ledger, offerings, packages
+from seatwise.operators import ledger, offerings, packages, rollup_changes
 from seatwise.plans import jobs
 
 BUILD = {"session_occupancy": ledger.session_occupancy, "offering_rollup": offerings.offering_rollup,
@@ -49,3 +49,14 @@ def test_updated_totals(spark, name):
         if name in ("rooms", "course_packages"):
             assert spark.read.parquet(f"{out}/touched/{total}").count() < len(after)
     assert len(rows) == len(want) and {tuple(r) for r in rows} == want and want
+
+
+def test_only_days_that_differ_are_compared(spark):
+    shape = "day int, a int, b int"
+    old = [(1, 1, 1), (1, 2, 2), (2, 5, None), (3, 1, 1), (3, 1, 1), (4, 7, 7), (4, 8, 8), (None, 1, 1), (6, 1, 2)]
+    new = [(1, 2, 2), (1, 1, 1), (2, None, 5), (3, 1, 1), (4, 7, 8), (4, 8, 7), (None, 1, 2), (6, 1, 2)]
+    old, new = (spark.createDataFrame(rows, shape) for rows in (old, new))
+    want = sorted(map(str, rollup_changes.changed_rows(old, new).collect()))
+    assert sorted(map(str, rollup_changes.changed_rows(old, new, "day").collect())) == want and len(want) == 9
+    both = old.withColumn("_more", F.lit(-1)).unionByName(new.withColumn("_more", F.lit(1)))
+    assert {r[0] for r in rollup_changes._changed_days(both, new.columns, "day").collect()} == {2, 3, 4, None}

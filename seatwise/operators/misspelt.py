@@ -15,6 +15,8 @@ from seatwise.operators.customers import PERSON, spelled_alike
 from seatwise.session import cut_lineage
 
 MAX_EDITS = 2
+# People whose texts and agreements one task holds at a time.
+PEOPLE_A_TASK = 50_000
 
 
 def _parts(text: str, width: int) -> Column:
@@ -48,14 +50,18 @@ def likely_same_customers(customers: DataFrame) -> DataFrame:
     """
     rows = cut_lineage(customers.select("cust_id", *[F.coalesce(spelled_alike(c), F.lit("")).alias(c) for c in PERSON]), "people")
     people = cut_lineage(rows.groupBy(*PERSON).agg(F.min("cust_id").alias("person")), "people")
-    placed = people.select("person", F.explode(_blocks()).alias("block"))
-    pairs = (placed.select(F.col("person").alias("a"), "block").join(placed.select(F.col("person").alias("b"), "block"), "block")
-             .where("a < b").select("a", "b").distinct())
+    # as many parts as there are people for, so that no task holds more of them when the table grows
+    parts = max(people.count() // PEOPLE_A_TASK, int(people.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    placed = people.select("person", F.explode(_blocks()).alias("block")).repartition(parts, "block")
+    pairs = (placed.withColumnRenamed("person", "a").join(placed.withColumnRenamed("person", "b"), "block")
+             .where("a < b").select("a", "b").repartition(parts, "a").distinct())
     for side in "ab":
-        pairs = pairs.join(people.select(F.col("person").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in PERSON]), side)
+        texts = people.select(F.col("person").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in PERSON])
+        pairs = pairs.repartition(parts, side).join(texts.repartition(parts, side), side)
     edits = [F.levenshtein(f"{c}_a", f"{c}_b", MAX_EDITS) for c in PERSON]
     links = pairs.where((F.least(*edits) >= 0) & (edits[0] + edits[1] + edits[2] <= MAX_EDITS)).select("a", "b")
     grouped = people.join(linked_groups(links).withColumnRenamed("node", "person"), "person", "left")
-    found = rows.join(grouped.select(*PERSON, F.coalesce("group_id", "person").alias("group_id")), PERSON)
+    grouped = grouped.select(*PERSON, F.coalesce("group_id", "person").alias("group_id"))
+    found = rows.repartition(parts, *PERSON).join(grouped.repartition(parts, *PERSON), PERSON)
     sizes = found.groupBy("group_id").agg(F.count("*").alias("group_size")).where("group_size > 1")
     return found.join(sizes, "group_id").select("cust_id", "group_id", "group_size")

@@ -17,7 +17,7 @@ from seatwise.functions.intervals import overlap_pairs
 from seatwise.functions.policy import (BREAK_HOURS, DEFAULT_AS_OF, NOTICE_DAYS, PAY_BY_CARD,
                                        PAY_BY_PACKAGE, PART_TIME_MONTHLY_CAP)
 from seatwise.operators.availability import in_teaching_block
-from seatwise.operators.ledger import PURCHASE_KEY, SESSION_KEY, booking_ledger
+from seatwise.operators.ledger import PURCHASE_KEY, SESSION_KEY, booking_ledger, with_ledger_of
 from seatwise.operators.packages import purchases
 from seatwise.operators.staff import instructor_month_hours
 from seatwise.sources.tables import Tables
@@ -134,13 +134,16 @@ def audit_purchases(t: Tables) -> DataFrame:
     return _rules(j, checks, ["package_id", "card_number", "buy_date"])
 
 
-def _offering_deadlines(t: Tables) -> DataFrame:
-    return (t.offerings.select("course_id", "launch_date", "registration_deadline")
-            .dropDuplicates(["course_id", "launch_date"]))
+def _with_offering(t: Tables, bookings: DataFrame) -> DataFrame:
+    """The bookings with their offering's ``registration_deadline``, and ``_session`` true if the session is known.
 
-
-def _known_sessions(t: Tables) -> DataFrame:
-    return t.sessions.select(*SESSION_KEY, F.lit(True).alias("_session")).distinct()
+    Offerings carry the numbers of their sessions, so bookings are dealt out once for both.
+    """
+    key = ["course_id", "launch_date"]
+    deadlines = t.offerings.select(*key, "registration_deadline").dropDuplicates(key)
+    sessions = t.sessions.groupBy(*key).agg(F.collect_set("sid").alias("_sids"))
+    return (bookings.join(deadlines.join(sessions, key, "full_outer"), key, "left")
+            .withColumn("_session", F.when(F.array_contains("_sids", F.col("sid")), True)).drop("_sids"))
 
 
 BOOKING_COLUMNS = ["card_number", *SESSION_KEY, "date", "recorded_at"]
@@ -148,10 +151,8 @@ BOOKING_COLUMNS = ["card_number", *SESSION_KEY, "date", "recorded_at"]
 
 def audit_registrations(t: Tables) -> DataFrame:
     """Card bookings on an unowned or expired card, an unknown session or too late."""
-    r = (t.distinct("registrations").where(F.col("payment_method") == PAY_BY_CARD)
-         .join(_card_owner(t), "card_number", "left")
-         .join(_known_sessions(t), SESSION_KEY, "left")
-         .join(_offering_deadlines(t), ["course_id", "launch_date"], "left"))
+    r = _with_offering(t, t.distinct("registrations", by="card_number").where(F.col("payment_method") == PAY_BY_CARD)
+                       .join(_card_owner(t), "card_number", "left"))
     checks = [
         ("card not owned", F.col("_card").isNull() | F.col("cust_id").isNull()
          | (F.col("from_date") > F.col("date"))),
@@ -172,10 +173,7 @@ def audit_redemptions(t: Tables, with_credit_rule: bool = True) -> DataFrame:
                                 F.lit(True).alias("_buy")).distinct())
     credits = t.course_packages.select("package_id", "num_free_registrations")
     booked = t.distinct("registrations").where(F.col("payment_method") == PAY_BY_PACKAGE)
-    r = (booked.join(known_buys, PURCHASE_KEY, "left")
-         .join(_known_sessions(t), SESSION_KEY, "left")
-         .join(_offering_deadlines(t), ["course_id", "launch_date"], "left")
-         .join(credits, "package_id", "left"))
+    r = _with_offering(t, booked.join(known_buys, PURCHASE_KEY, "left")).join(credits, "package_id", "left")
     checks = [
         ("unknown purchase", F.col("_buy").isNull()),
         ("unknown session", F.col("_session").isNull()),
@@ -330,10 +328,15 @@ def audit_duplicate_enrolment(t: Tables) -> DataFrame:
 
 
 def audit_overbooking(t: Tables) -> DataFrame:
-    """Sessions whose end-of-day enrolment exceeded their room's capacity."""
-    totals = end_of_day_totals(booking_ledger(t), SESSION_KEY)
+    """Sessions whose end-of-day enrolment exceeded their room's capacity.
+
+    Days are only looked at where a session has more bookings in all than seats.
+    """
     rooms = (t.sessions.select(*SESSION_KEY, "rid").dropDuplicates(SESSION_KEY)
              .join(t.rooms.select("rid", F.col("seating_capacity").alias("capacity")), "rid"))
+    crowded = (t.registrations.groupBy(*SESSION_KEY).agg(F.count(F.lit(1)).alias("_booked"))
+               .join(rooms, SESSION_KEY).where("_booked > capacity"))
+    totals = end_of_day_totals(booking_ledger(with_ledger_of(t, crowded)), SESSION_KEY)
     return (totals.join(rooms, SESSION_KEY)
             .groupBy(*SESSION_KEY, "capacity")
             .agg(F.min(F.when(F.col("net") > F.col("capacity"), F.col("date"))).alias("first_date"),

@@ -1,8 +1,8 @@
 import pytest
 
-from support import assert_same, data_dir
+from support import assert_same, data_dir, plan_without_broadcasts
 from seatwise import Tables
-from seatwise.operators import audits, audits_sql
+from seatwise.operators import audits, audits_sql, ledger
 
 SETS = ["sf0.001", "odd", "planted"]
 
@@ -40,3 +40,18 @@ def test_key_audit_neither_joins_nor_sorts(spark, planted_dir):
     # every key of both sides of a join would have to be held and sorted in one task
     plan = audits.audit_keys(Tables.at(spark, planted_dir))._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan and "Sort " not in plan
+
+
+def test_bookings_are_dealt_out_by_card_and_by_offering_only(spark):
+    plan = plan_without_broadcasts(spark, lambda: audits.audit_registrations(Tables.at(spark, data_dir("sf0.001"))))
+    # bookings by card and by offering, cards, offerings, sessions, and the last two once they are joined
+    assert plan.count("Exchange hashpartitioning") == 6
+
+
+def test_only_crowded_sessions_are_followed_by_day(spark, planted_dir, monkeypatch):
+    seen = []
+    totals = audits.end_of_day_totals
+    monkeypatch.setattr(audits, "end_of_day_totals", lambda events, group: seen.append(events) or totals(events, group))
+    t = Tables.at(spark, planted_dir)
+    assert audits.audit_overbooking(t).count() > 0
+    assert 0 < seen[0].count() < ledger.booking_ledger(t).count()
